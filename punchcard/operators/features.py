@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard import schema as S
+from punchcard.functions import columns as C
 from punchcard.operators import discounts, intervals, vouchers
 
 OUTPUT_TYPES = {
@@ -69,6 +70,53 @@ def ledger_features_min_amount(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD)
     return ledger_features(clean, threshold, top_up="min_amount")
 
 
+def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Prepared ledger with both top-up rules and both activation gaps in one pass.
+
+    Columns are those of :func:`ledger_features` (running-minimum top-up,
+    delta_a to the next row) plus ``voucher_cumsum_ma``, ``p_v_miss_ma`` and
+    ``p_v_empty_ma`` under the min-amount top-up and ``delta_a_purchase``
+    measured to the next purchase. Sharing one window pass lets reports compare
+    the rules without joining two separately shuffled results.
+    """
+    zero = F.lit(0).cast(S.MONEY)
+    w = C.member_window()
+    kept = vouchers.drop_orphan_redemptions(clean.select(*S.CLEAN_COLUMNS))
+    amounts = vouchers.split_voucher_amounts(kept)
+    run = amounts.withColumn("_r", F.sum("voucher_all").over(C.running(w)))
+    lows = run.withColumns(
+        {
+            "_low_rm": F.min("_r").over(C.whole(w)),
+            "_low_ma": F.min("voucher_all").over(C.whole(w)),
+        }
+    )
+    balanced = lows.withColumns(
+        {
+            "voucher_cumsum": (F.col("_r") - F.least("_low_rm", zero)).cast(S.SUM_MONEY),
+            "voucher_cumsum_ma": (F.col("_r") - F.least("_low_ma", zero)).cast(S.SUM_MONEY),
+        }
+    ).drop("_r", "_low_rm", "_low_ma", "voucher_all")
+    gapped = intervals.purchase_gap(balanced)
+    gapped = intervals.activation_gap(gapped, "purchase").withColumnRenamed("delta_a", "delta_a_purchase")
+    attached = intervals.activation_gap(vouchers.attach_redemptions(gapped), "next_row")
+    flagged = vouchers.voucher_flags(attached)
+    purchase = C.is_type(S.PURCHASE)
+    flagged = flagged.withColumns(
+        {
+            "p_v_miss_ma": C.coalesce_false(
+                purchase & (F.col("voucher_red") == 0) & (F.col("voucher_cumsum_ma") > 0)
+            ),
+            "p_v_empty_ma": C.coalesce_false(purchase & (F.col("voucher_cumsum_ma") == 0)),
+        }
+    )
+    out = discounts.discount_flag(flagged, threshold)
+    extra = ["voucher_cumsum_ma", "p_v_miss_ma", "p_v_empty_ma", "delta_a_purchase"]
+    typed = {**OUTPUT_TYPES, "voucher_cumsum_ma": S.SUM_MONEY, "delta_a_purchase": "int"}
+    return out.select(
+        *[F.col(c).cast(typed[c]).alias(c) if c in typed else F.col(c) for c in S.PREPARED_COLUMNS + extra]
+    )
+
+
 def member_balances(clean: DataFrame, top_up: str = "running_min") -> DataFrame:
     """voucher_cumsum on every non-orphan row, redemptions included.
 
@@ -78,13 +126,18 @@ def member_balances(clean: DataFrame, top_up: str = "running_min") -> DataFrame:
     return vouchers.voucher_balance(vouchers.split_voucher_amounts(kept), top_up)
 
 
-def _features_sql(low: str, activation_next: str) -> str:
+def features_sql(low: str = "r", source: str = "ledger_clean", ctes: str = "") -> str:
+    """Reference SQL of the prepared ledger over ``source``; ``low`` is ``r`` or ``a``.
+
+    ``ctes`` may define ``source`` as a common table expression.
+    """
+    prefix = f"{ctes}," if ctes else ""
     return f"""
-WITH kept AS (
+WITH {prefix} kept AS (
   SELECT c.seq, c.member, c.date, c.trx_type, c.device, c.value, c.discount
-  FROM ledger_clean c
+  FROM {source} c
   WHERE c.trx_type <> 'Redemption'
-     OR EXISTS (SELECT 1 FROM ledger_clean p
+     OR EXISTS (SELECT 1 FROM {source} p
                 WHERE p.member = c.member AND p.date = c.date AND p.trx_type = 'Purchase')
 ),
 amounts AS (
@@ -113,7 +166,7 @@ SELECT x.seq, x.member, x.date, x.trx_type, x.device, x.value, x.discount,
        CAST(GREATEST(x.a, 0) AS DECIMAL(18,2)) AS voucher_act,
        CAST(COALESCE(LEAST(x.next_a, 0), 0) AS DECIMAL(18,2)) AS voucher_red,
        CAST(x.cumsum AS DECIMAL(38,2)) AS voucher_cumsum,
-       CAST(CASE WHEN x.trx_type = 'Activation' THEN {activation_next} - x.date END AS INTEGER) AS delta_a,
+       CAST(CASE WHEN x.trx_type = 'Activation' THEN x.next_row_day - x.date END AS INTEGER) AS delta_a,
        CAST(CASE WHEN x.trx_type = 'Purchase' THEN p.next_purchase_day - x.date END AS INTEGER) AS delta_p,
        x.trx_type = 'Purchase' AND COALESCE(LEAST(x.next_a, 0), 0) < 0 AS p_v_red,
        x.trx_type = 'Purchase' AND COALESCE(LEAST(x.next_a, 0), 0) = 0 AND x.cumsum > 0 AS p_v_miss,
@@ -128,14 +181,14 @@ FROM remaining x LEFT JOIN purchases p ON p.seq = x.seq
 # Reference SQL (DuckDB dialect) over a view ``ledger_clean``: the prepared
 # ledger with the never-negative top-up, written with EXISTS and a
 # purchases-only LEAD instead of the running windows used above.
-LEDGER_FEATURES_SQL = _features_sql("r", "x.next_row_day")
+LEDGER_FEATURES_SQL = features_sql("r")
 
 # The same with the original script's top-up: the member's largest single spend.
-LEDGER_FEATURES_MIN_AMOUNT_SQL = _features_sql("a", "x.next_row_day")
+LEDGER_FEATURES_MIN_AMOUNT_SQL = features_sql("a")
 
 # delta_a measured to the next purchase (same day counts) instead of the next row.
 ACTIVATION_GAP_TO_PURCHASE_SQL = f"""
-WITH f AS ({_features_sql("r", "x.next_row_day")})
+WITH f AS ({features_sql("r")})
 SELECT f.seq, f.member, f.date,
        CAST((SELECT MIN(p.date) FROM ledger_clean p
              WHERE p.member = f.member AND p.trx_type = 'Purchase' AND p.date >= f.date)
