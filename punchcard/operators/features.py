@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import discounts, intervals, vouchers
+from punchcard.operators import discounts, hot, intervals, vouchers
 
 OUTPUT_TYPES = {
     "voucher_act": S.MONEY,
@@ -27,12 +27,17 @@ OUTPUT_TYPES = {
 }
 
 
-def prepared_columns(df: DataFrame) -> DataFrame:
-    """Project to the prepared-ledger layout with its declared types."""
+def prepared_exprs() -> list:
+    """Columns of the prepared-ledger layout with their declared types."""
     cols = [F.col(c) for c in S.CLEAN_COLUMNS]
     cols += [F.col(c).cast(t).alias(c) for c, t in OUTPUT_TYPES.items()]
     cols += [F.col(c) for c in ("p_v_red", "p_v_miss", "p_v_empty", "p_discount")]
-    return df.select(*cols)
+    return cols
+
+
+def prepared_columns(df: DataFrame) -> DataFrame:
+    """Project to the prepared-ledger layout with its declared types."""
+    return df.select(*prepared_exprs())
 
 
 def ledger_features(
@@ -40,28 +45,24 @@ def ledger_features(
     threshold=S.DEFAULT_THRESHOLD,
     top_up: str = "running_min",
     activation_to: str = "next_row",
+    hot_rows: int = hot.HOT_ROWS,
+    chunk_rows: int = hot.CHUNK_ROWS,
 ) -> DataFrame:
     """Derive the prepared ledger from a clean ledger.
 
     ``top_up`` picks how each member's balance is raised (``running_min``
     keeps it non-negative; ``min_amount`` is the original script's rule).
     ``activation_to`` picks what delta_a measures to (``next_row`` as the job
-    computes it, ``purchase`` as its documentation describes it).
+    computes it, ``purchase`` as its documentation describes it). Members with
+    more than ``hot_rows`` rows are processed in chunks of at most
+    ``chunk_rows`` rows (see :mod:`punchcard.operators.hot`).
     """
-    base = clean.select(*S.CLEAN_COLUMNS)
-    kept = vouchers.drop_orphan_redemptions(base)
-    with_amounts = vouchers.split_voucher_amounts(kept)
-    balanced = vouchers.voucher_balance(with_amounts, top_up)
-    # delta_p and the purchase form of delta_a look ahead to the next purchase;
-    # purchases are never dropped, so computing them before attachment is the same.
-    gapped = intervals.purchase_gap(balanced)
-    if activation_to == "purchase":
-        gapped = intervals.activation_gap(gapped, "purchase")
-    attached = vouchers.attach_redemptions(gapped)
-    if activation_to == "next_row":
-        attached = intervals.activation_gap(attached, "next_row")
-    flagged = vouchers.voucher_flags(attached)
-    out = discounts.discount_flag(flagged, threshold)
+    if top_up not in vouchers.TOP_UP_RULES:
+        raise ValueError(f"top_up must be one of {vouchers.TOP_UP_RULES}, got {top_up!r}")
+    if activation_to not in intervals.ACTIVATION_TARGETS:
+        raise ValueError(f"activation_to must be one of {intervals.ACTIVATION_TARGETS}, got {activation_to!r}")
+    stage = feature_stage(clean, hot_rows, chunk_rows)
+    out = finish(stage, threshold, top_up=top_up, activation_to=activation_to)
     return prepared_columns(out)
 
 
@@ -70,7 +71,69 @@ def ledger_features_min_amount(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD)
     return ledger_features(clean, threshold, top_up="min_amount")
 
 
-def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD) -> DataFrame:
+STAGE_COLUMNS = S.CLEAN_COLUMNS + ["_a", "_lead_a", "_r", "_low_rm", "_low_ma", "_next_p_day", "_next_nr_day"]
+
+
+def plain_stage(clean: DataFrame) -> DataFrame:
+    """Per-row window results of the feature job, one window pass per member.
+
+    Columns: the clean columns; ``_a`` (voucher movement), ``_lead_a`` (next
+    row's movement), ``_r`` (running sum), ``_low_rm`` (member's lowest
+    running sum), ``_low_ma`` (member's largest single spend), and the days of
+    the next purchase and of the next non-redemption row. Orphans are gone.
+    Every window shares one partitioning and order, so this is one exchange
+    and one sort.
+    """
+    w = C.member_window()
+    kept = vouchers.drop_orphan_redemptions(clean.select(*S.CLEAN_COLUMNS))
+    x = kept.withColumn("_a", C.voucher_amount())
+    x = x.withColumns(
+        {
+            "_r": F.sum("_a").over(C.running(w)),
+            "_lead_a": F.lead("_a").over(w),
+            "_next_p_day": intervals.next_day_where(f"trx_type = '{S.PURCHASE}'"),
+            "_next_nr_day": intervals.next_day_where(f"trx_type <> '{S.REDEMPTION}'"),
+            "_low_ma": F.min("_a").over(C.whole(w)),
+        }
+    )
+    x = x.withColumn("_low_rm", F.min("_r").over(C.whole(w)))
+    return x.select(*STAGE_COLUMNS)
+
+
+def feature_stage(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """Window results for all members: the plain pass, and chunked passes for hot members."""
+    base = clean.select(*S.CLEAN_COLUMNS)
+    heavy = hot.hot_members(base, hot_rows)
+    if heavy is None:
+        return plain_stage(base)
+    normal = base.join(heavy, "member", "left_anti")
+    crowded = base.join(heavy, "member", "left_semi")
+    return plain_stage(normal).unionByName(hot.chunked_stage(crowded, chunk_rows).select(*STAGE_COLUMNS))
+
+
+def finish(stage: DataFrame, threshold, top_up: str = "running_min", activation_to: str = "next_row",
+           keep_redemptions: bool = False) -> DataFrame:
+    """Row-local completion of the feature job from the window results (no shuffle)."""
+    zero = F.lit(0).cast(S.MONEY)
+    low = "_low_rm" if top_up == "running_min" else "_low_ma"
+    next_day = "_next_nr_day" if activation_to == "next_row" else "_next_p_day"
+    x = stage.withColumns(
+        {
+            "voucher_act": F.greatest("_a", zero),
+            "voucher_red": F.coalesce(F.least("_lead_a", zero), zero),
+            "voucher_cumsum": (F.col("_r") - F.least(low, zero)).cast(S.SUM_MONEY),
+            "delta_a": F.when(C.is_type(S.ACTIVATION), F.datediff(next_day, "date")),
+            "delta_p": F.when(C.is_type(S.PURCHASE), F.datediff("_next_p_day", "date")),
+        }
+    )
+    if not keep_redemptions:
+        x = x.filter(~C.is_type(S.REDEMPTION))
+    x = vouchers.voucher_flags(x)
+    return discounts.discount_flag(x, threshold)
+
+
+def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD, hot_rows: int = hot.HOT_ROWS,
+                     chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
     """Prepared ledger with both top-up rules and both activation gaps in one pass.
 
     Columns are those of :func:`ledger_features` (running-minimum top-up,
@@ -80,28 +143,16 @@ def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD) -> DataFra
     the rules without joining two separately shuffled results.
     """
     zero = F.lit(0).cast(S.MONEY)
-    w = C.member_window()
-    kept = vouchers.drop_orphan_redemptions(clean.select(*S.CLEAN_COLUMNS))
-    amounts = vouchers.split_voucher_amounts(kept)
-    run = amounts.withColumn("_r", F.sum("voucher_all").over(C.running(w)))
-    lows = run.withColumns(
-        {
-            "_low_rm": F.min("_r").over(C.whole(w)),
-            "_low_ma": F.min("voucher_all").over(C.whole(w)),
-        }
-    )
-    balanced = lows.withColumns(
+    stage = feature_stage(clean, hot_rows, chunk_rows)
+    out = finish(stage, threshold)
+    purchase = C.is_type(S.PURCHASE)
+    cumsum_ma = (F.col("_r") - F.least("_low_ma", zero)).cast(S.SUM_MONEY)
+    out = out.withColumns(
         {
-            "voucher_cumsum": (F.col("_r") - F.least("_low_rm", zero)).cast(S.SUM_MONEY),
-            "voucher_cumsum_ma": (F.col("_r") - F.least("_low_ma", zero)).cast(S.SUM_MONEY),
+            "voucher_cumsum_ma": cumsum_ma,
+            "delta_a_purchase": F.when(C.is_type(S.ACTIVATION), F.datediff("_next_p_day", "date")).cast("int"),
         }
-    ).drop("_r", "_low_rm", "_low_ma", "voucher_all")
-    gapped = intervals.purchase_gap(balanced)
-    gapped = intervals.activation_gap(gapped, "purchase").withColumnRenamed("delta_a", "delta_a_purchase")
-    attached = intervals.activation_gap(vouchers.attach_redemptions(gapped), "next_row")
-    flagged = vouchers.voucher_flags(attached)
-    purchase = C.is_type(S.PURCHASE)
-    flagged = flagged.withColumns(
+    ).withColumns(
         {
             "p_v_miss_ma": C.coalesce_false(
                 purchase & (F.col("voucher_red") == 0) & (F.col("voucher_cumsum_ma") > 0)
@@ -109,21 +160,19 @@ def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD) -> DataFra
             "p_v_empty_ma": C.coalesce_false(purchase & (F.col("voucher_cumsum_ma") == 0)),
         }
     )
-    out = discounts.discount_flag(flagged, threshold)
     extra = ["voucher_cumsum_ma", "p_v_miss_ma", "p_v_empty_ma", "delta_a_purchase"]
-    typed = {**OUTPUT_TYPES, "voucher_cumsum_ma": S.SUM_MONEY, "delta_a_purchase": "int"}
-    return out.select(
-        *[F.col(c).cast(typed[c]).alias(c) if c in typed else F.col(c) for c in S.PREPARED_COLUMNS + extra]
-    )
+    return out.select(*prepared_exprs(), *extra)
 
 
-def member_balances(clean: DataFrame, top_up: str = "running_min") -> DataFrame:
+def member_balances(clean: DataFrame, top_up: str = "running_min", hot_rows: int = hot.HOT_ROWS,
+                    chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
     """voucher_cumsum on every non-orphan row, redemptions included.
 
     The balance before attachment: what a member holds after each event.
     """
-    kept = vouchers.drop_orphan_redemptions(clean.select(*S.CLEAN_COLUMNS))
-    return vouchers.voucher_balance(vouchers.split_voucher_amounts(kept), top_up)
+    stage = feature_stage(clean, hot_rows, chunk_rows)
+    out = finish(stage, S.DEFAULT_THRESHOLD, top_up=top_up, keep_redemptions=True)
+    return out.select(*S.CLEAN_COLUMNS, "voucher_cumsum")
 
 
 def features_sql(low: str = "r", source: str = "ledger_clean", ctes: str = "") -> str:

@@ -11,6 +11,14 @@ from punchcard.functions import columns as C
 ACTIVATION_TARGETS = ("next_row", "purchase")
 
 
+def next_day_where(condition: str):
+    """Day of the member's next row (in member order) satisfying a SQL ``condition``."""
+    return F.expr(
+        f"lead(CASE WHEN {condition} THEN date END) IGNORE NULLS "
+        "OVER (PARTITION BY member ORDER BY date, trx_type, seq)"
+    )
+
+
 def next_purchase_day():
     """Day of the member's next Purchase row after the current one, in member order."""
     return F.expr(
