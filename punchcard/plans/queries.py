@@ -284,3 +284,35 @@ def member_history_length_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 def heavy_hitter_members(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_hitter_members(_raw(spark, folder))
+
+
+# Streams, run until the given tables are consumed -----------------------------------
+
+
+def streaming_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.streaming import raw_stream
+
+    out = raw_stream.ingest_raw(spark, table_path(folder, "ledger_raw"))
+    return raw_stream.ingested_rows(spark, out)
+
+
+def streaming_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.streaming import raw_stream
+
+    out = raw_stream.daily_totals_stream(spark, table_path(folder, "ledger_raw"))
+    return raw_stream.daily_totals(spark, out)
+
+
+def streaming_member_balance(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.streaming import ledger_stream
+
+    out = ledger_stream.member_balance_stream(spark, table_path(folder, "ledger_clean"))
+    return ledger_stream.member_balances(spark, out)
+
+
+def streaming_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.streaming import ledger_stream
+
+    raw_path = table_path(folder, "ledger_raw")
+    out = ledger_stream.merge_changes_stream(spark, raw_path, table_path(folder, "ledger_changes"))
+    return ledger_stream.stored_ledger(spark, out, raw_path)
