@@ -316,3 +316,36 @@ def streaming_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     raw_path = table_path(folder, "ledger_raw")
     out = ledger_stream.merge_changes_stream(spark, raw_path, table_path(folder, "ledger_changes"))
     return ledger_stream.stored_ledger(spark, out, raw_path)
+
+
+# Flags and learning ------------------------------------------------------------------
+
+
+def purchase_device_flag(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.operators import flags
+
+    return flags.purchase_device_flag(_clean(spark, folder))
+
+
+def return_flag(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.operators import flags
+
+    return flags.return_flag(_raw(spark, folder))
+
+
+def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.operators import models
+
+    return models.member_segments(member_feature_rollup(spark, folder))
+
+
+def redemption_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.operators import models
+
+    return models.redemption_propensity(ledger_features(spark, folder))
+
+
+def next_purchase_gap_model(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.operators import models
+
+    return models.next_purchase_gap(ledger_features(spark, folder))

@@ -8,7 +8,17 @@ import duckdb
 import pytest
 
 from frames import assert_same_rows
-from punchcard.operators import approx, changes, cleaning, codes, corrections, features, profiling, reports
+from punchcard.operators import (
+    approx,
+    changes,
+    cleaning,
+    codes,
+    corrections,
+    features,
+    flags,
+    profiling,
+    reports,
+)
 from punchcard.plans import queries as Q
 
 CASES = {
@@ -63,6 +73,8 @@ CASES = {
         reports.REFRESH_FEATURES_AFTER_CORRECTIONS_SQL,
     ),
     "heavy_hitter_members": (Q.heavy_hitter_members, approx.HEAVY_HITTER_MEMBERS_SQL),
+    "purchase_device_flag": (Q.purchase_device_flag, flags.PURCHASE_DEVICE_FLAG_SQL),
+    "return_flag": (Q.return_flag, flags.RETURN_FLAG_SQL),
 }
 
 TABLES = ("ledger_raw", "ledger_clean", "ledger_changes", "ledger_corrections")
