@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,16 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:20]
 
 
-def replace_in_place(spark: SparkSession, df: DataFrame, path: str, key: str) -> None:
-    """Replace the stored table at ``path`` with ``df`` so that a restart can finish it."""
+def replace_in_place(spark: SparkSession, build: Callable[[], DataFrame], path: str, key: str) -> None:
+    """Replace the stored table at ``path`` with ``build()`` so that a restart can finish it.
+
+    ``build`` runs only when no complete staging table exists for ``key``; a
+    run stopped while replacing ``path`` therefore resumes from the staging
+    table and never reads the half-replaced table.
+    """
     staging = f"{checkpoint_root(spark).rstrip('/')}/staging-{key}"
     if not table_complete(spark, staging):
-        write_table(df, staging)
+        write_table(build(), staging)
     write_table(spark.read.parquet(staging), path)
 
 
@@ -113,7 +119,9 @@ def run_raw_to_prepared(
 def run_merge_changes_job(spark: SparkSession, raw_path: str, changes_path: str) -> None:
     """Merge the change feed into the stored raw ledger in place (upserts and deletes)."""
     key = "merge-" + input_fingerprint(spark, changes_path) + hashlib.sha1(raw_path.encode()).hexdigest()[:8]
-    merged = changes.merge_changes(read_raw(spark, raw_path), read_changes(spark, changes_path))
+    def merged() -> DataFrame:
+        return changes.merge_changes(read_raw(spark, raw_path), read_changes(spark, changes_path))
+
     replace_in_place(spark, merged, raw_path, key)
 
 
@@ -149,10 +157,12 @@ def run_refresh_after_corrections(
     """Replace only corrected members' rows of the stored prepared ledger."""
     key = "refresh-" + input_fingerprint(spark, corrections_path, clean_path)
     key += hashlib.sha1(prepared_path.encode()).hexdigest()[:8]
-    prepared = spark.read.parquet(prepared_path)
-    clean = read_clean(spark, clean_path)
-    fixes = read_corrections(spark, corrections_path)
-    refreshed = pipelines.refresh_after_corrections(prepared, clean, fixes)
+    def refreshed() -> DataFrame:
+        prepared = spark.read.parquet(prepared_path)
+        clean = read_clean(spark, clean_path)
+        fixes = read_corrections(spark, corrections_path)
+        return pipelines.refresh_after_corrections(prepared, clean, fixes)
+
     replace_in_place(spark, refreshed, prepared_path, key)
 
 
