@@ -136,3 +136,21 @@ def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         .otherwise(F.col("_next_nr_chunk_day"))
         .alias("_next_nr_day"),
     )
+
+
+def chunked_positions(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Position in member order and member row count for hot members, chunk by chunk."""
+    x = ledger.withColumn("_blk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"))
+    local = x.withColumn("_rn", F.row_number().over(Window.partitionBy(*CHUNK_KEY).orderBy("seq")))
+    chunks = local.groupBy(*CHUNK_KEY).agg(F.count(F.lit(1)).alias("_c_n"))
+    across = Window.partitionBy("member").orderBy("date", "trx_type", "_blk")
+    chunks = chunks.select(
+        *CHUNK_KEY,
+        F.coalesce(F.sum("_c_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_c_n").over(C.whole(across)).alias("member_rows"),
+    )
+    return local.join(chunks, CHUNK_KEY).select(
+        *S.CLEAN_COLUMNS,
+        (F.col("_off") + F.col("_rn")).cast("int").alias("position"),
+        F.col("member_rows").cast("bigint").alias("member_rows"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import discounts
+from punchcard.operators import discounts, hot
 
 
 def ledger_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -81,10 +81,23 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy("seq").limit(n)
 
 
-def order_ledger(clean: DataFrame) -> DataFrame:
-    """Clean ledger with each row's position in member order and the member's row count."""
+def order_ledger(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """Clean ledger with each row's position in member order and the member's row count.
+
+    Hot members are numbered chunk by chunk (see :mod:`punchcard.operators.hot`).
+    """
+    base = clean.select(*S.CLEAN_COLUMNS)
+    heavy = hot.hot_members(base, hot_rows)
+    if heavy is None:
+        return _plain_positions(base)
+    normal = base.join(heavy, "member", "left_anti")
+    crowded = base.join(heavy, "member", "left_semi")
+    return _plain_positions(normal).unionByName(hot.chunked_positions(crowded, chunk_rows))
+
+
+def _plain_positions(base: DataFrame) -> DataFrame:
     w = C.member_window()
-    return clean.select(
+    return base.select(
         *S.CLEAN_COLUMNS,
         F.row_number().over(w).cast("int").alias("position"),
         F.count(F.lit(1)).over(Window.partitionBy("member")).alias("member_rows"),
@@ -234,7 +247,8 @@ def first_activation_to_purchase(clean: DataFrame) -> DataFrame:
         .groupBy("member")
         .agg(F.min("date").alias("first_activation"))
     )
-    purchases = clean.filter(C.is_type(S.PURCHASE)).select("member", F.col("date").alias("_pd"))
+    # Distinct purchase days first: a busy member contributes one row per day.
+    purchases = clean.filter(C.is_type(S.PURCHASE)).select("member", F.col("date").alias("_pd")).distinct()
     after = (
         purchases.join(first_act, "member")
         .filter(F.col("_pd") >= F.col("first_activation"))

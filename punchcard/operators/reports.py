@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import changes, cleaning, codes, corrections, features, profiling, vouchers
+from punchcard.operators import changes, cleaning, codes, corrections, features, hot, profiling, vouchers
 
 
 
@@ -203,7 +203,7 @@ def check_ledger(clean: DataFrame, variants: DataFrame) -> DataFrame:
         flag_count("p_v_miss", "p_v_empty").alias("rm_flag_count"),
         flag_count("p_v_miss_ma", "p_v_empty_ma").alias("ma_flag_count"),
     )
-    kept = vouchers.drop_orphan_redemptions(clean.select(*S.CLEAN_COLUMNS))
+    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
     orphans_left = vouchers.orphan_redemptions(kept).agg(F.count(F.lit(1)).alias("orphans_left"))
     wide = profiling.single_row([nulls, gap_nulls, rows, orphans_left])
     parts = []
@@ -298,7 +298,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         F.count_distinct(F.when(no_return, F.col("member"))).alias("members_3"),
     )
     stage3 = checked.filter(no_return).select(*S.CLEAN_COLUMNS)
-    kept = vouchers.drop_orphan_redemptions(stage3)
+    kept = hot.drop_orphans_by_join(stage3)
     prepared = C.coalesce_false(~C.is_type(S.REDEMPTION))
     late = kept.agg(
         F.count(F.lit(1)).alias("rows_4"),

@@ -31,9 +31,20 @@ def flag_orphans(df: DataFrame, col: str = "is_orphan") -> DataFrame:
     return df.withColumn(col, C.coalesce_false(orphan))
 
 
+def purchase_days(df: DataFrame) -> DataFrame:
+    """One row per member and day with at least one purchase (map-side de-duplicated)."""
+    return df.filter(C.is_type(S.PURCHASE)).select("member", "date").distinct()
+
+
 def orphan_redemptions(df: DataFrame) -> DataFrame:
-    """Redemptions without a purchase by that member on that day, columns unchanged."""
-    return flag_orphans(df, "_orphan").filter("_orphan").drop("_orphan")
+    """Redemptions without a purchase by that member on that day, columns unchanged.
+
+    An anti join against the member's purchase days: the purchase side is
+    de-duplicated map-side first, and adaptive execution splits the partition
+    of a hot member-day instead of sending it to one task.
+    """
+    redemptions = df.filter(C.is_type(S.REDEMPTION))
+    return redemptions.join(purchase_days(df), ["member", "date"], "left_anti").select(*df.columns)
 
 
 def drop_orphan_redemptions(df: DataFrame) -> DataFrame:
@@ -107,12 +118,16 @@ def voucher_flags(df: DataFrame) -> DataFrame:
 def unattached_redemptions(df: DataFrame) -> DataFrame:
     """Remaining redemptions whose previous row in member order is also a redemption.
 
-    Their amount lowers the balance but lands on no output row.
+    Their amount lowers the balance but lands on no output row. Within a day
+    purchases precede redemptions, so on a member-day with a purchase every
+    redemption but the first (smallest seq) follows another redemption. That
+    needs one aggregate per member-day, not a window over the whole member.
     """
-    kept = drop_orphan_redemptions(df)
-    prev_type = F.lag("trx_type").over(C.member_window())
+    redemptions = df.filter(C.is_type(S.REDEMPTION))
+    firsts = redemptions.groupBy("member", "date").agg(F.min("seq").alias("_first_seq"))
+    attached_days = firsts.join(purchase_days(df), ["member", "date"], "left_semi")
     return (
-        kept.withColumn("_prev", prev_type)
-        .filter(C.is_type(S.REDEMPTION) & (F.col("_prev") == F.lit(S.REDEMPTION)))
+        redemptions.join(attached_days, ["member", "date"])
+        .filter(F.col("seq") != F.col("_first_seq"))
         .select("seq", "member", "date", "value")
     )

@@ -46,3 +46,14 @@ def test_hot_member_detection(spark, sf001):
     assert hot.hot_members(clean, hot_rows=10**9) is None
     top = hot.hot_members(clean, hot_rows=900).collect()
     assert len(top) >= 1
+
+
+def test_chunked_positions_equal_plain_positions(spark, sf001):
+    from punchcard.operators import profiling
+
+    clean = read_clean(spark, table_path(sf001, "ledger_clean"))
+    assert_same_rows(
+        profiling.order_ledger(clean, hot_rows=40, chunk_rows=3).toPandas(),
+        profiling.order_ledger(clean).toPandas(),
+        "positions",
+    )
