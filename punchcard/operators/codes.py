@@ -194,3 +194,16 @@ SELECT member, ordinal,
             length(CAST(ordinal AS VARCHAR))) AS INTEGER), '0')
 FROM fresh_ranked
 """
+
+VALUE_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_LEDGER_SQL}),
+labels AS (
+  SELECT 'raw' AS stage, 'trx_type' AS column_name, trx_type AS label FROM ledger_raw
+  UNION ALL SELECT 'raw', 'device', device FROM ledger_raw
+  UNION ALL SELECT 'clean', 'trx_type', trx_type FROM clean
+  UNION ALL SELECT 'clean', 'device', device FROM clean
+)
+SELECT stage, column_name, label, COUNT(*) AS rows,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY stage, column_name) AS share
+FROM labels GROUP BY stage, column_name, label
+"""

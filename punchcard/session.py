@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 # when the session is created elsewhere and passed in.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Let adaptive execution size shuffle partitions from the data; a cluster
+    # sets spark.sql.shuffle.partitions high enough for its largest stage.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +28,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming de-duplication keeps every seen seq; RocksDB keeps that state
+    # off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

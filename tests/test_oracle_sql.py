@@ -54,6 +54,7 @@ CASES = {
     "column_profile": (Q.column_profile, profiling.COLUMN_PROFILE_SQL),
     "preview_rows": (Q.preview_rows, profiling.PREVIEW_ROWS_SQL),
     "late_rows_report": (Q.late_rows_report, profiling.LATE_ROWS_REPORT_SQL),
+    "value_counts": (Q.value_counts, codes.VALUE_COUNTS_SQL),
     "label_variants": (Q.label_variants, cleaning.LABEL_VARIANTS_SQL),
     "validate_raw_ledger": (Q.validate_raw_ledger, cleaning.VALIDATE_RAW_LEDGER_SQL),
     "member_code_table": (Q.member_code_table, codes.MEMBER_CODE_TABLE_SQL),
