@@ -263,6 +263,33 @@ def first_activation_to_purchase(clean: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort still buying N months later.
+
+    Members are de-duplicated to member-months before anything joins, so a
+    busy member contributes at most one row per month.
+    """
+    months = (
+        clean.filter(C.is_type(S.PURCHASE))
+        .select("member", C.month_start(F.col("date")).alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("member").agg(F.min("month").alias("cohort"))
+    active = (
+        months.join(first, "member")
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("members"))
+    )
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort").select(
+        "cohort",
+        "months_since",
+        "members",
+        "cohort_size",
+        (F.col("members") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -390,3 +417,16 @@ SELECT member, first_activation, first_purchase_after,
        CAST(first_purchase_after - first_activation AS INTEGER) AS days
 FROM fp
 """
+
+COHORT_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT member, CAST(date_trunc('month', date) AS DATE) AS month
+  FROM ledger_clean WHERE trx_type = 'Purchase'
+),
+first AS (SELECT member, MIN(month) AS cohort FROM months GROUP BY member),
+sizes AS (SELECT cohort, COUNT(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT f.cohort, CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_since,
+       COUNT(*) AS members, s.cohort_size, COUNT(*) / s.cohort_size AS retention
+FROM months m JOIN first f ON f.member = m.member JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, months_since, s.cohort_size
+"""

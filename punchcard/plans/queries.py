@@ -162,6 +162,10 @@ def first_activation_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.first_activation_to_purchase(_clean(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.cohort_retention(_clean(spark, folder))
+
+
 # Raw-ledger profiles, validation and cleaning ----------------------------------------
 
 
