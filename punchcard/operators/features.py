@@ -51,7 +51,8 @@ def ledger_features(
     """Derive the prepared ledger from a clean ledger.
 
     ``top_up`` picks how each member's balance is raised (``running_min``
-    keeps it non-negative; ``min_amount`` is the original script's rule).
+    keeps it non-negative; ``min_amount`` raises it by the largest single spend,
+    as earlier prepared ledgers were computed).
     ``activation_to`` picks what delta_a measures to (``next_row`` as the job
     computes it, ``purchase`` as its documentation describes it). Members with
     more than ``hot_rows`` rows are processed in chunks of at most
@@ -67,7 +68,7 @@ def ledger_features(
 
 
 def ledger_features_min_amount(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD) -> DataFrame:
-    """The feature job with the original script's top-up (largest single spend)."""
+    """The feature job with the largest-single-spend top-up, which can leave negative balances."""
     return ledger_features(clean, threshold, top_up="min_amount")
 
 
@@ -232,7 +233,7 @@ FROM remaining x LEFT JOIN purchases p ON p.seq = x.seq
 # purchases-only LEAD instead of the running windows used above.
 LEDGER_FEATURES_SQL = features_sql("r")
 
-# The same with the original script's top-up: the member's largest single spend.
+# The same with the min-amount top-up: the member's largest single spend.
 LEDGER_FEATURES_MIN_AMOUNT_SQL = features_sql("a")
 
 # delta_a measured to the next purchase (same day counts) instead of the next row.

@@ -26,8 +26,8 @@ def _row(seq, member, day, trx_type, value, discount, device=None):
 
 A, P, R = S.ACTIVATION, S.PURCHASE, S.REDEMPTION
 
-# Member M1 mirrors the development notebook's walk-through member: a same-day
-# activation and redemption (2018-10-22) and an orphan redemption (2018-04-01).
+# Member M1: a same-day activation and redemption (2018-10-22) and an orphan
+# redemption (2018-04-01) among ordinary purchases.
 GOLDEN = [
     _row(1, "M1", "2018-01-10", P, 40, 0),
     _row(2, "M1", "2018-03-09", P, 90, 10),

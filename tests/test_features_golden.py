@@ -32,8 +32,8 @@ def test_golden_member_both_rules(spark):
             _check(got[seq], *expected)
 
 
-def test_golden_member_reference_assertions(spark):
-    """The walk-through's own figures: 12 rows, attached spend -20, delta_a sums to 94."""
+def test_golden_member_totals(spark):
+    """Totals of member M1: 12 rows, attached spend -20, delta_a sums to 94."""
     out = features.ledger_features(clean_frame(spark, GOLDEN)).collect()
     assert len(out) == 12
     assert sum(r["voucher_red"] for r in out if r["trx_type"] == "Purchase") == Decimal("-20.00")

@@ -18,7 +18,7 @@ def test_running_min_rule_has_no_violations(spark, sf001):
     for rule in ("null_cells", "orphans_left", "negative_balance", "redemptions_left",
                  "purchase_gap_nulls", "flag_count"):
         assert got[("running_min", rule)] == 0, rule
-    # The original script's rule can go negative and give a purchase two flags or none.
+    # The min-amount rule can go negative and give a purchase two flags or none.
     assert got[("min_amount", "negative_balance")] > 0
     assert got[("min_amount", "flag_count")] > 0
 
