@@ -31,6 +31,8 @@ from punchcard.functions import columns as C
 HOT_ROWS = 2_000_000
 # A chunk spans this many consecutive seq values, so it never holds more rows.
 CHUNK_ROWS = 1_000_000
+# Expected sampled rows of a member exactly at the threshold when detecting hot members.
+SAMPLE_HITS = 2_000
 # Largest lookup table (hot members, or their purchase days) broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -47,14 +49,25 @@ def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def hot_members(ledger: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """Members with more than ``hot_rows`` rows, or None when there are none.
+    """Members with roughly more than ``hot_rows`` rows, or None when there are none.
 
-    The per-member count combines map-side. There are at most
+    Both paths give the same rows, so the split only needs to be about right.
+    For large thresholds the count runs on a fixed-seed sample of the member
+    column that expects ``SAMPLE_HITS`` rows from a member at the threshold,
+    and a member is taken as hot from half that many sampled rows; small
+    thresholds count exactly. The count combines map-side; there are at most
     ``rows / hot_rows`` hot members, and the list is broadcast only when a
     count confirms it is small.
     """
-    counts = ledger.groupBy("member").agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.filter(F.col("_n") > hot_rows).select("member")
+    members = ledger.select("member")
+    fraction = min(1.0, SAMPLE_HITS / max(hot_rows, 1))
+    if fraction < 1.0:
+        members = members.sample(fraction=fraction, seed=17)
+        cut = SAMPLE_HITS / 2
+    else:
+        cut = hot_rows
+    counts = members.groupBy("member").agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.filter(F.col("_n") > cut).select("member")
     n = heavy.count()
     if n == 0:
         return None
