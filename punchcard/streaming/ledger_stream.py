@@ -1,8 +1,9 @@
 """Streaming jobs over the clean ledger and the change feed.
 
-Member balances: every micro-batch appends its rows to a stored row table and
-recomputes the balance of the members it touched from their stored history
-(a new row can change a member's top-up, and with it the balance). Change
+Member balances: every micro-batch appends its rows to a stored row table
+(bucketed by member hash) and recomputes the balance of the members it
+touched from their stored history (a new row can change a member's top-up,
+and with it the balance). Change
 feed: every micro-batch merges its change records into the stored raw ledger,
 writing a new version of the table named after the batch.
 """
@@ -27,26 +28,51 @@ BALANCE_SCHEMA = T.StructType(
 )
 
 
+# Stored rows are split into this many member-hash buckets, so a micro-batch
+# reads back only the buckets of the members it touched.
+MEMBER_BUCKETS = 1024
+
+
+def member_bucket():
+    return F.pmod(F.xxhash64("member"), F.lit(MEMBER_BUCKETS)).cast("int")
+
+
 def member_balance_stream(
     spark: SparkSession, source: str, out: str | None = None, files_per_batch: int | None = None
 ) -> str:
-    """Keep each member's voucher balance current as clean-ledger rows arrive."""
+    """Keep each member's voucher balance current as clean-ledger rows arrive.
+
+    Each micro-batch stores its rows under member-hash buckets, reads back the
+    full history of only the buckets it touched (at most ``MEMBER_BUCKETS``
+    ids, pruned at the scan), and rewrites the balances of its members.
+    """
     out = common.job_folder(spark, "member-balance", out)
     rows = common.stream_source(spark, source, S.CLEAN_SCHEMA, files_per_batch).dropDuplicates(["seq"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch.select(*S.CLEAN_COLUMNS), f"{out}/rows", batch_id)
-        stored = common.read_batches(spark, f"{out}/rows", S.CLEAN_SCHEMA).filter(
-            F.col("batch_id") <= batch_id
+        fresh = batch.select(*S.CLEAN_COLUMNS).withColumn("bucket", member_bucket())
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(common.batch_folder(f"{out}/rows", batch_id))
+        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        stored = (
+            spark.read.schema(ROW_STORE_SCHEMA)
+            .parquet(f"{out}/rows")
+            .filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
         )
-        touched = batch.select("member").distinct()
-        history = stored.join(touched, "member", "left_semi").drop("batch_id").dropDuplicates(["seq"])
+        touched = fresh.select("member").distinct()
+        history = stored.join(touched, "member", "left_semi").select(*S.CLEAN_COLUMNS).dropDuplicates(["seq"])
         common.write_batch(current_balances(history), f"{out}/balances", batch_id)
 
     common.run_to_completion(rows.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
     return out
 
 
+ROW_STORE_SCHEMA = T.StructType(
+    S.CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())]
+)
+
+
 def current_balances(history: DataFrame) -> DataFrame:
     """Balance after each member's last remaining row, and the number of remaining rows."""
     rows = features.member_balances(history)
