@@ -74,10 +74,13 @@ def hot_members(ledger: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame | None
     return F.broadcast(heavy) if n <= MAX_BROADCAST_ROWS else heavy
 
 
-def drop_orphans_by_join(ledger: DataFrame) -> DataFrame:
+def drop_orphans_by_join(ledger: DataFrame, days_are_few: bool = False) -> DataFrame:
     """Remove redemptions without a purchase by the member that day, via a join.
 
-    The member-day table has one row per member and day with a purchase.
+    The member-day table has one row per member and day with a purchase. When
+    ``days_are_few`` (hot members only: hot members times calendar days) it is
+    broadcast after a count confirms its size; otherwise adaptive execution
+    picks the join at run time and splits a skewed member-day partition.
     """
     purchase_days = (
         ledger.filter(C.is_type(S.PURCHASE))
@@ -85,14 +88,16 @@ def drop_orphans_by_join(ledger: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_has_p", F.lit(True))
     )
-    flagged = ledger.join(broadcast_if_small(purchase_days), ["member", "date"], "left")
+    if days_are_few:
+        purchase_days = broadcast_if_small(purchase_days)
+    flagged = ledger.join(purchase_days, ["member", "date"], "left")
     orphan = C.is_type(S.REDEMPTION) & F.col("_has_p").isNull()
     return flagged.filter(~orphan).drop("_has_p")
 
 
 def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Window results of the feature job for hot members, computed chunk by chunk."""
-    kept = drop_orphans_by_join(ledger.select(*S.CLEAN_COLUMNS))
+    kept = drop_orphans_by_join(ledger.select(*S.CLEAN_COLUMNS), days_are_few=True)
     x = kept.withColumns(
         {"_a": C.voucher_amount(), "_blk": F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")}
     )
