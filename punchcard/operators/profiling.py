@@ -290,6 +290,34 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     )
 
 
+def member_day_summary(clean: DataFrame) -> DataFrame:
+    """One row per member and day: rows, purchases, spend and voucher movement.
+
+    A compact history that member-level reports can read instead of the full
+    ledger. Every column is a plain sum or count, so each task combines its
+    rows before the exchange and a busy member-day costs one row per task.
+    ``redeemed`` is the voucher credit spent (positive); ``voucher_net`` is the
+    day's signed voucher movement.
+    """
+    purchase = C.is_type(S.PURCHASE)
+    zero = F.lit(0).cast(S.MONEY)
+    return clean.groupBy("member", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(purchase, 1)).alias("purchases"),
+        F.sum(F.when(purchase, F.col("value")).otherwise(zero)).cast(S.SUM_MONEY).alias("spend"),
+        F.sum("discount").cast(S.SUM_MONEY).alias("discount"),
+        F.count(F.when(C.is_type(S.ACTIVATION), 1)).alias("activations"),
+        F.sum(F.when(C.is_type(S.ACTIVATION), F.col("value")).otherwise(zero))
+        .cast(S.SUM_MONEY)
+        .alias("activated"),
+        F.count(F.when(C.is_type(S.REDEMPTION), 1)).alias("redemptions"),
+        (-F.sum(F.when(C.is_type(S.REDEMPTION), F.col("value")).otherwise(zero)))
+        .cast(S.SUM_MONEY)
+        .alias("redeemed"),
+        F.sum(C.voucher_amount()).cast(S.SUM_MONEY).alias("voucher_net"),
+    )
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -353,6 +381,19 @@ SELECT date, trx_type, COUNT(*) AS rows, COUNT(DISTINCT member) AS members,
 FROM ledger_clean GROUP BY date, trx_type
 """
 
+MEMBER_DAY_SUMMARY_SQL = """
+SELECT member, date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE trx_type = 'Purchase') AS purchases,
+       CAST(COALESCE(SUM(value) FILTER (WHERE trx_type = 'Purchase'), 0) AS DECIMAL(38,2)) AS spend,
+       CAST(SUM(discount) AS DECIMAL(38,2)) AS discount,
+       COUNT(*) FILTER (WHERE trx_type = 'Activation') AS activations,
+       CAST(COALESCE(SUM(value) FILTER (WHERE trx_type = 'Activation'), 0) AS DECIMAL(38,2)) AS activated,
+       COUNT(*) FILTER (WHERE trx_type = 'Redemption') AS redemptions,
+       CAST(-COALESCE(SUM(value) FILTER (WHERE trx_type = 'Redemption'), 0) AS DECIMAL(38,2)) AS redeemed,
+       CAST(COALESCE(SUM(value) FILTER (WHERE device = 'Loyalty Voucher'), 0) AS DECIMAL(38,2)) AS voucher_net
+FROM ledger_clean GROUP BY member, date
+"""
+
 MEMBER_MONTHLY_SPEND_SQL = """
 SELECT member, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS purchases,
        CAST(SUM(value) AS DECIMAL(38,2)) AS spend, CAST(SUM(discount) AS DECIMAL(38,2)) AS discount

@@ -166,6 +166,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.cohort_retention(_clean(spark, folder))
 
 
+def member_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.member_day_summary(_clean(spark, folder))
+
+
 # Raw-ledger profiles, validation and cleaning ----------------------------------------
 
 

@@ -50,6 +50,7 @@ CASES = {
     "top_members_by_spend": (Q.top_members_by_spend, profiling.TOP_MEMBERS_BY_SPEND_SQL),
     "first_activation_to_purchase": (Q.first_activation_to_purchase, profiling.FIRST_ACTIVATION_TO_PURCHASE_SQL),
     "cohort_retention": (Q.cohort_retention, profiling.COHORT_RETENTION_SQL),
+    "member_day_summary": (Q.member_day_summary, profiling.MEMBER_DAY_SUMMARY_SQL),
     "ledger_summary": (Q.ledger_summary, profiling.LEDGER_SUMMARY_SQL),
     "observation_period": (Q.observation_period, profiling.OBSERVATION_PERIOD_SQL),
     "column_profile": (Q.column_profile, profiling.COLUMN_PROFILE_SQL),
