@@ -20,9 +20,11 @@ from punchcard.operators import (
     features,
     profiling,
     reports,
+    steps,
     vouchers,
 )
-from punchcard.sources import read_changes, read_clean, read_corrections, read_raw, table_path
+from punchcard.session import scratch_path
+from punchcard.sources import read_changes, read_clean, read_corrections, read_raw, table_path, write_table
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,3 +359,69 @@ def next_purchase_gap_model(spark: SparkSession, folder: str) -> DataFrame:
     from punchcard.operators import models
 
     return models.next_purchase_gap(ledger_features(spark, folder))
+
+
+# Single steps of the cleaning and feature jobs ---------------------------------------
+
+
+def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.scan_ledger(_clean(spark, folder))
+
+
+def write_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared ledger written as Parquet to a new folder under the checkpoint folder, read back."""
+    path = scratch_path(spark, "prepared-ledger")
+    write_table(features.ledger_features(_clean(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def exclude_types(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.exclude_returns(_raw(spark, folder))
+
+
+def recode_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.recode_devices(_raw(spark, folder))
+
+
+def pseudonymize_members(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.pseudonymize_members(_raw(spark, folder))
+
+
+def split_voucher_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.split_voucher_amounts(_clean(spark, folder))
+
+
+def discount_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.discount_ratio(_clean(spark, folder))
+
+
+def discount_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.discount_flag(_clean(spark, folder))
+
+
+def drop_orphan_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.drop_orphan_redemptions(_clean(spark, folder))
+
+
+def voucher_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.voucher_balance(_clean(spark, folder))
+
+
+def voucher_balance_min_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.voucher_balance(_clean(spark, folder), top_up="min_amount")
+
+
+def attach_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.attach_redemptions(_clean(spark, folder))
+
+
+def activation_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.activation_gap(_clean(spark, folder))
+
+
+def purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.purchase_gap(_clean(spark, folder))
+
+
+def voucher_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.voucher_flags(_clean(spark, folder))

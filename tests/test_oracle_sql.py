@@ -18,6 +18,7 @@ from punchcard.operators import (
     flags,
     profiling,
     reports,
+    steps,
 )
 from punchcard.plans import queries as Q
 
@@ -51,6 +52,21 @@ CASES = {
     "first_activation_to_purchase": (Q.first_activation_to_purchase, profiling.FIRST_ACTIVATION_TO_PURCHASE_SQL),
     "cohort_retention": (Q.cohort_retention, profiling.COHORT_RETENTION_SQL),
     "member_day_summary": (Q.member_day_summary, profiling.MEMBER_DAY_SUMMARY_SQL),
+    "scan_ledger": (Q.scan_ledger, steps.SCAN_LEDGER_SQL),
+    "exclude_types": (Q.exclude_types, steps.EXCLUDE_TYPES_SQL),
+    "recode_devices": (Q.recode_devices, steps.RECODE_DEVICES_SQL),
+    "pseudonymize_members": (Q.pseudonymize_members, steps.PSEUDONYMIZE_MEMBERS_SQL),
+    "split_voucher_amounts": (Q.split_voucher_amounts, steps.SPLIT_VOUCHER_AMOUNTS_SQL),
+    "discount_ratio": (Q.discount_ratio, steps.DISCOUNT_RATIO_SQL),
+    "discount_flag": (Q.discount_flag, steps.DISCOUNT_FLAG_SQL),
+    "drop_orphan_redemptions": (Q.drop_orphan_redemptions, steps.DROP_ORPHAN_REDEMPTIONS_SQL),
+    "voucher_balance": (Q.voucher_balance, steps.VOUCHER_BALANCE_SQL),
+    "voucher_balance_min_amount": (Q.voucher_balance_min_amount, steps.VOUCHER_BALANCE_MIN_AMOUNT_SQL),
+    "attach_redemptions": (Q.attach_redemptions, steps.ATTACH_REDEMPTIONS_SQL),
+    "activation_gap": (Q.activation_gap, steps.ACTIVATION_GAP_SQL),
+    "purchase_gap": (Q.purchase_gap, steps.PURCHASE_GAP_SQL),
+    "voucher_flags": (Q.voucher_flags, steps.VOUCHER_FLAGS_SQL),
+    "write_ledger": (Q.write_ledger, features.LEDGER_FEATURES_SQL),
     "ledger_summary": (Q.ledger_summary, profiling.LEDGER_SUMMARY_SQL),
     "observation_period": (Q.observation_period, profiling.OBSERVATION_PERIOD_SQL),
     "column_profile": (Q.column_profile, profiling.COLUMN_PROFILE_SQL),

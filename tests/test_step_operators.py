@@ -52,3 +52,28 @@ def test_orphan_listing_matches_flags(spark, sf001):
     kept = vouchers.drop_orphan_redemptions(clean)
     assert kept.count() + by_join.count() == clean.count()
     assert kept.filter(F.col("trx_type") == "Redemption").join(by_join, "seq").count() == 0
+
+
+def test_window_steps_split_hot_members_the_same(spark, sf0001):
+    from punchcard.operators import steps
+
+    clean = read_clean(spark, table_path(sf0001, "ledger_clean"))
+    for name in ("voucher_balance", "attach_redemptions", "voucher_flags"):
+        fn = getattr(steps, name)
+        # Tiny thresholds send most members through the chunked path.
+        chunked = fn(clean, hot_rows=20, chunk_rows=3).toPandas()
+        assert_same_rows(chunked, fn(clean).toPandas(), name)
+
+
+def test_step_outputs_follow_the_chain(spark):
+    from punchcard.operators import steps
+
+    rows = clean_frame(spark, GOLDEN + EDGES)
+    kept = vouchers.drop_orphan_redemptions(rows)
+    assert_same_rows(steps.drop_orphan_redemptions(rows).toPandas(), kept.toPandas(), "kept")
+    balanced = vouchers.voucher_balance(vouchers.split_voucher_amounts(kept), "min_amount")
+    assert_same_rows(
+        steps.voucher_balance(rows, top_up="min_amount").toPandas(),
+        balanced.select(*steps.S.CLEAN_COLUMNS, *steps.BALANCE_COLUMNS).toPandas(),
+        "balance",
+    )
