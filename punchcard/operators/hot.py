@@ -172,3 +172,48 @@ def chunked_positions(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFr
         (F.col("_off") + F.col("_rn")).cast("int").alias("position"),
         F.col("member_rows").cast("bigint").alias("member_rows"),
     )
+
+
+def member_running_sums(
+    ledger: DataFrame, sums: dict, hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """``ledger`` with a running sum in member order for each ``name: expression``.
+
+    Ordinary members get one window; hot members are summed inside chunks and
+    shifted by the totals of the chunks before them, so no task holds a whole
+    hot history. Both paths give the same sums.
+    """
+    vals = {f"_v_{name}": expr for name, expr in sums.items()}
+    x = ledger.withColumns(vals)
+    cols = ledger.columns
+    heavy = hot_members(ledger, hot_rows)
+    if heavy is None:
+        return _plain_running(x, sums).select(*cols, *sums)
+    normal = x.join(heavy, "member", "left_anti")
+    crowded = x.join(heavy, "member", "left_semi")
+    return (
+        _plain_running(normal, sums)
+        .select(*cols, *sums)
+        .unionByName(_chunked_running(crowded, sums, chunk_rows).select(*cols, *sums))
+    )
+
+
+def _plain_running(x: DataFrame, sums: dict) -> DataFrame:
+    w = C.running(C.member_window())
+    return x.withColumns({name: F.sum(f"_v_{name}").over(w) for name in sums})
+
+
+def _chunked_running(x: DataFrame, sums: dict, chunk_rows: int) -> DataFrame:
+    x = x.withColumn("_blk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"))
+    inside = C.running(Window.partitionBy(*CHUNK_KEY).orderBy("seq"))
+    local = x.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(inside) for name in sums})
+    chunks = local.groupBy(*CHUNK_KEY).agg(*[F.sum(f"_v_{name}").alias(f"_c_{name}") for name in sums])
+    before = Window.partitionBy("member").orderBy("date", "trx_type", "_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = chunks.select(
+        *CHUNK_KEY,
+        *[F.coalesce(F.sum(f"_c_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in sums],
+    )
+    joined = local.join(offsets, CHUNK_KEY)
+    return joined.withColumns({name: F.col(f"_o_{name}") + F.col(f"_l_{name}") for name in sums})

@@ -17,6 +17,7 @@ from punchcard.operators import (
     cleaning,
     codes,
     corrections,
+    credit_spend,
     features,
     profiling,
     reports,
@@ -172,6 +173,10 @@ def member_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.member_day_summary(_clean(spark, folder))
 
 
+def redemption_after_activation(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_spend.redemption_after_activation(_clean(spark, folder))
+
+
 # Raw-ledger profiles, validation and cleaning ----------------------------------------
 
 

@@ -14,6 +14,7 @@ from punchcard.operators import (
     cleaning,
     codes,
     corrections,
+    credit_spend,
     features,
     flags,
     profiling,
@@ -52,6 +53,7 @@ CASES = {
     "first_activation_to_purchase": (Q.first_activation_to_purchase, profiling.FIRST_ACTIVATION_TO_PURCHASE_SQL),
     "cohort_retention": (Q.cohort_retention, profiling.COHORT_RETENTION_SQL),
     "member_day_summary": (Q.member_day_summary, profiling.MEMBER_DAY_SUMMARY_SQL),
+    "redemption_after_activation": (Q.redemption_after_activation, credit_spend.REDEMPTION_AFTER_ACTIVATION_SQL),
     "scan_ledger": (Q.scan_ledger, steps.SCAN_LEDGER_SQL),
     "exclude_types": (Q.exclude_types, steps.EXCLUDE_TYPES_SQL),
     "recode_devices": (Q.recode_devices, steps.RECODE_DEVICES_SQL),
