@@ -35,12 +35,11 @@ BUCKET = Decimal("500")
 CENT = Decimal("0.01")
 
 
-def voucher_movements(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
-    """Non-zero voucher rows after orphan removal, with credit and spend running totals.
+def voucher_movements(kept: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """Non-zero voucher rows of a ledger without orphans, with credit and spend running totals.
 
     ``_cin``: credit received through the row; ``_cout``: money spent through it.
     """
-    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
     zero = F.lit(0).cast(S.MONEY)
     v = kept.filter(C.is_voucher() & (F.col("value") != 0)).select(
         "seq", "member", "date", "trx_type", F.col("value").alias("amount")
@@ -62,13 +61,36 @@ def redemption_after_activation(
     removal. Spend columns are null while the credit is not (fully) spent at
     the end of the ledger.
     """
-    bucket = Decimal(str(bucket))
-    width = F.lit(bucket)
-    moves = voucher_movements(clean, hot_rows, chunk_rows)
-    # Credit held before the ledger starts: the largest shortfall of credit against spend.
-    opening = moves.groupBy("member").agg(
+    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
+    moves = voucher_movements(kept, hot_rows, chunk_rows)
+    return credit_matches(moves, opening_credit(moves), bucket).select(*MATCH_COLUMNS)
+
+
+MATCH_COLUMNS = [
+    "member",
+    "seq",
+    "date",
+    "credit",
+    "first_spend_seq",
+    "first_spend_date",
+    "days_to_first_spend",
+    "used_up_seq",
+    "used_up_date",
+    "days_to_used_up",
+]
+
+
+def opening_credit(moves: DataFrame) -> DataFrame:
+    """Credit each member held before the ledger starts: the largest shortfall of credit against spend."""
+    return moves.groupBy("member").agg(
         F.greatest(F.max(F.col("_cout") - F.col("_cin")), F.lit(0)).cast(S.SUM_MONEY).alias("_open")
     )
+
+
+def credit_matches(moves: DataFrame, opening: DataFrame, bucket=BUCKET) -> DataFrame:
+    """Match columns for every credit, plus its stretch ``_start`` and ``_end``."""
+    bucket = Decimal(str(bucket))
+    width = F.lit(bucket)
     m = moves.join(opening, "member")
 
     def item(b, pos, kind: int, point):
@@ -101,8 +123,9 @@ def redemption_after_activation(
         "date",
         "amount",
         "_cout",
+        (F.col("_open") + F.col("_cin")).alias("_end"),
         F.explode(F.when(F.col("amount") < 0, spend_items).otherwise(credit_items)).alias("_it"),
-    ).select("member", "seq", "date", "amount", "_cout", "_it.*")
+    ).select("member", "seq", "date", "amount", "_cout", "_end", "_it.*")
 
     w = Window.partitionBy("member", "b").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
     is_spend = F.col("kind") == 0
@@ -122,6 +145,7 @@ def redemption_after_activation(
         F.any_value("member").alias("member"),
         F.any_value("date").alias("date"),
         F.any_value("amount").alias("amount"),
+        F.any_value("_end").alias("_end"),
         at(0, "_m_seq").alias("first_spend_seq"),
         at(0, "_m_date").alias("first_spend_date"),
         at(1, "_m_seq").alias("used_up_seq"),
@@ -138,6 +162,95 @@ def redemption_after_activation(
         "used_up_seq",
         "used_up_date",
         F.datediff("used_up_date", "date").cast("int").alias("days_to_used_up"),
+        (F.col("_end") - F.col("amount")).cast(S.SUM_MONEY).alias("_start"),
+        F.col("_end").cast(S.SUM_MONEY).alias("_end"),
+    )
+
+
+# Upper ends (days, inclusive) and names of the age bands of outstanding credit.
+AGE_BANDS = ((30, "0-30 days"), (90, "31-90 days"), (180, "91-180 days"), (365, "181-365 days"))
+OLDEST_BAND = "over 365 days"
+OPENING_BAND = "before ledger"
+
+
+def age_band(days):
+    band = F.lit(OLDEST_BAND)
+    for upper, name in reversed(AGE_BANDS):
+        band = F.when(days <= upper, F.lit(name)).otherwise(band)
+    return band
+
+
+def voucher_credit_age(
+    clean: DataFrame, bucket=BUCKET, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS
+) -> DataFrame:
+    """Outstanding voucher credit at each month end by age band, oldest credit spent first.
+
+    A credit is outstanding at a month end from its own month until the month
+    before the spend that uses its last cent; what is left of it is its
+    stretch beyond the member's total spend at that month end. Credit held
+    before the ledger starts has its own band. Per month, the bands add up to
+    the members' never-negative month-end balances. Credits are spread over
+    at most the months they stay outstanding, and member-month spend totals
+    come from a grid bounded by the calendar.
+    """
+    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
+    last_day = clean.agg(F.max("date").alias("d")).first()["d"]
+    last_month = C.month_start(F.lit(last_day))
+    one_month = F.expr("INTERVAL 1 MONTH")
+    moves = voucher_movements(kept, hot_rows, chunk_rows)
+    opening = opening_credit(moves)
+
+    # Member's total spend at every month end from its first month on.
+    firsts = kept.groupBy("member").agg(F.min("date").alias("_first"))
+    grid = firsts.select(
+        "member", F.explode(F.sequence(C.month_start(F.col("_first")), last_month, one_month)).alias("month")
+    )
+    closing = moves.groupBy("member", C.month_start(F.col("date")).alias("month")).agg(
+        F.max("_cout").alias("_close")
+    )
+    upto = Window.partitionBy("member").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    spent = (
+        grid.join(closing, ["member", "month"], "left")
+        .withColumn(
+            "_spent", F.coalesce(F.last("_close", ignorenulls=True).over(upto), F.lit(0)).cast(S.SUM_MONEY)
+        )
+        .select("member", "month", "_spent")
+    )
+
+    matches = credit_matches(moves, opening, bucket)
+    first_month = C.month_start(F.col("date"))
+    final_month = F.coalesce(F.add_months(C.month_start(F.col("used_up_date")), -1), last_month)
+    alive = matches.select(
+        "member",
+        "date",
+        "credit",
+        "_start",
+        "_end",
+        F.explode(
+            F.when(final_month >= first_month, F.sequence(first_month, final_month, one_month)).otherwise(
+                F.array().cast("array<date>")
+            )
+        ).alias("month"),
+    )
+    left = F.least(F.col("credit"), F.col("_end") - F.greatest(F.col("_start"), F.col("_spent")))
+    dated = alive.join(spent, ["member", "month"]).select(
+        "month",
+        age_band(F.datediff(F.last_day("month"), F.col("date"))).alias("age_band"),
+        left.alias("_left"),
+    )
+    before = (
+        spent.join(opening, "member")
+        .filter(F.col("_spent") < F.col("_open"))
+        .select("month", F.lit(OPENING_BAND).alias("age_band"), (F.col("_open") - F.col("_spent")).alias("_left"))
+    )
+    return (
+        dated.unionByName(before)
+        .filter(F.col("_left") > 0)
+        .groupBy("month", "age_band")
+        .agg(
+            F.count(F.lit(1)).alias("credits"),
+            F.sum("_left").cast(S.SUM_MONEY).alias("outstanding"),
+        )
     )
 
 

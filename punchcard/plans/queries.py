@@ -177,6 +177,10 @@ def redemption_after_activation(spark: SparkSession, folder: str) -> DataFrame:
     return credit_spend.redemption_after_activation(_clean(spark, folder))
 
 
+def voucher_credit_age(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_spend.voucher_credit_age(_clean(spark, folder))
+
+
 # Raw-ledger profiles, validation and cleaning ----------------------------------------
 
 

@@ -43,3 +43,26 @@ def test_small_buckets_and_hot_members_give_the_same_matches(spark, sf0001):
     # tiny thresholds send most members through the chunked running sums.
     narrow = credit_spend.redemption_after_activation(clean, bucket="3.5", hot_rows=20, chunk_rows=3).toPandas()
     assert_same_rows(narrow, plain, "narrow buckets, hot members")
+
+
+def test_credit_age_bands_of_the_invented_member(spark):
+    got = {
+        (r["month"].isoformat(), r["age_band"]): (r["credits"], float(r["outstanding"]))
+        for r in credit_spend.voucher_credit_age(clean_frame(spark, ROWS)).collect()
+    }
+    assert got == {
+        ("2020-01-01", "0-30 days"): (2, 15.0),
+        ("2020-02-01", "31-90 days"): (1, 5.0),
+        ("2020-03-01", "31-90 days"): (1, 1.0),
+    }
+
+
+def test_credit_age_bands_add_up_to_month_end_balances(spark, sf001):
+    from punchcard.operators import reports
+
+    clean = read_clean(spark, table_path(sf001, "ledger_clean"))
+    aged = credit_spend.voucher_credit_age(clean).groupBy("month").sum("outstanding").collect()
+    by_age = {r["month"]: float(r["sum(outstanding)"]) for r in aged}
+    liability = reports.voucher_liability_by_month(reports.month_end_balances(clean)).collect()
+    expected = {r["month"]: float(r["liability"]) for r in liability if r["liability"] != 0}
+    assert by_age == expected
