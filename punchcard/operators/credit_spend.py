@@ -28,22 +28,35 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import hot
+from punchcard.operators import hot, vouchers
 
 # Width of a money bucket in the interval lookup (currency units).
 BUCKET = Decimal("500")
 CENT = Decimal("0.01")
 
 
-def voucher_movements(kept: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
-    """Non-zero voucher rows of a ledger without orphans, with credit and spend running totals.
+def kept_voucher_rows(clean: DataFrame) -> DataFrame:
+    """Non-zero voucher rows without orphan redemptions, as ``seq, member, date, trx_type, amount``.
 
-    ``_cin``: credit received through the row; ``_cout``: money spent through it.
+    Only redemptions need the purchase-day lookup, so only they are joined
+    (a semi join to the member's de-duplicated purchase days); other rows
+    pass straight through.
     """
-    zero = F.lit(0).cast(S.MONEY)
-    v = kept.filter(C.is_voucher() & (F.col("value") != 0)).select(
+    v = clean.filter(C.is_voucher() & (F.col("value") != 0)).select(
         "seq", "member", "date", "trx_type", F.col("value").alias("amount")
     )
+    redemption = C.is_type(S.REDEMPTION)
+    attached = v.filter(redemption).join(vouchers.purchase_days(clean), ["member", "date"], "left_semi")
+    return v.filter(~redemption).unionByName(attached.select(*v.columns))
+
+
+def voucher_movements(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """Kept voucher rows with credit and spend running totals in member order.
+
+    ``_cin``: credit received through the row; ``_cout``: money spent through it.
+    """
+    zero = F.lit(0).cast(S.MONEY)
+    v = kept_voucher_rows(clean)
     sums = {
         "_cin": F.greatest("amount", zero),
         "_cout": -F.least("amount", zero),
@@ -61,8 +74,7 @@ def redemption_after_activation(
     removal. Spend columns are null while the credit is not (fully) spent at
     the end of the ledger.
     """
-    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
-    moves = voucher_movements(kept, hot_rows, chunk_rows)
+    moves = voucher_movements(clean, hot_rows, chunk_rows)
     return credit_matches(moves, opening_credit(moves), bucket).select(*MATCH_COLUMNS)
 
 
@@ -193,15 +205,18 @@ def voucher_credit_age(
     at most the months they stay outstanding, and member-month spend totals
     come from a grid bounded by the calendar.
     """
-    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
     last_day = clean.agg(F.max("date").alias("d")).first()["d"]
     last_month = C.month_start(F.lit(last_day))
     one_month = F.expr("INTERVAL 1 MONTH")
-    moves = voucher_movements(kept, hot_rows, chunk_rows)
+    moves = voucher_movements(clean, hot_rows, chunk_rows)
     opening = opening_credit(moves)
 
-    # Member's total spend at every month end from its first month on.
-    firsts = kept.groupBy("member").agg(F.min("date").alias("_first"))
+    # Member's total spend at every month end from its first month on. A kept
+    # redemption shares its day with a purchase, so the first day of the
+    # ledger without orphans is the first day of a non-redemption row.
+    firsts = (
+        clean.filter(~C.is_type(S.REDEMPTION)).groupBy("member").agg(F.min("date").alias("_first"))
+    )
     grid = firsts.select(
         "member", F.explode(F.sequence(C.month_start(F.col("_first")), last_month, one_month)).alias("month")
     )
