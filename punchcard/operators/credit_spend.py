@@ -271,8 +271,8 @@ def voucher_credit_age(
 
 # Reference SQL (DuckDB dialect) over the view ledger_clean: the same matching
 # written as running sums and a range join of credit points into spend stretches.
-REDEMPTION_AFTER_ACTIVATION_SQL = """
-WITH kept AS (
+_CREDIT_CTES = """
+kept AS (
   SELECT * FROM ledger_clean c
   WHERE c.trx_type <> 'Redemption'
      OR EXISTS (SELECT 1 FROM ledger_clean p
@@ -297,6 +297,10 @@ credits AS (
   FROM s JOIN o USING (member) WHERE s.amount > 0
 ),
 spends AS (SELECT seq, member, date, cout + amount AS lo, cout AS hi FROM s WHERE amount < 0)
+"""
+
+REDEMPTION_AFTER_ACTIVATION_SQL = f"""
+WITH {_CREDIT_CTES}
 SELECT c.member, c.seq, c.date, CAST(c.amount AS DECIMAL(18,2)) AS credit,
        f.seq AS first_spend_seq, f.date AS first_spend_date,
        CAST(f.date - c.date AS INTEGER) AS days_to_first_spend,
@@ -306,3 +310,38 @@ FROM credits c
 LEFT JOIN spends f ON f.member = c.member AND f.lo <= c.p_first AND c.p_first < f.hi
 LEFT JOIN spends u ON u.member = c.member AND u.lo <= c.p_last AND c.p_last < u.hi
 """
+
+# Outstanding credit by month end and age band, without the matching: every
+# credit is tried at every month end from its own month on, and what is left
+# of its stretch beyond the member's spend by then is kept when positive.
+VOUCHER_CREDIT_AGE_SQL = f"""
+WITH {_CREDIT_CTES},
+bounds AS (SELECT MAX(date) AS last_day FROM ledger_clean),
+firsts AS (SELECT member, MIN(date) AS first_day FROM ledger_clean WHERE trx_type <> 'Redemption' GROUP BY member),
+months AS (
+  SELECT member, CAST(unnest(generate_series(date_trunc('month', first_day), date_trunc('month', last_day),
+                                             INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM firsts, bounds
+),
+spent AS (
+  SELECT m.member, m.month,
+         COALESCE((SELECT MAX(s.cout) FROM s WHERE s.member = m.member
+                   AND s.date < m.month + INTERVAL 1 MONTH), 0) AS spent
+  FROM months m
+),
+aged AS (
+  SELECT p.month,
+         CASE WHEN last_day(p.month) - c.date <= 30 THEN '0-30 days'
+              WHEN last_day(p.month) - c.date <= 90 THEN '31-90 days'
+              WHEN last_day(p.month) - c.date <= 180 THEN '91-180 days'
+              WHEN last_day(p.month) - c.date <= 365 THEN '181-365 days'
+              ELSE 'over 365 days' END AS age_band,
+         LEAST(c.amount, c.p_first + c.amount - GREATEST(c.p_first, p.spent)) AS left_over
+  FROM credits c JOIN spent p ON p.member = c.member AND p.month >= date_trunc('month', c.date)
+  UNION ALL
+  SELECT p.month, 'before ledger', o.open - p.spent
+  FROM spent p JOIN o USING (member)
+)
+SELECT month, age_band, COUNT(*) AS credits, CAST(SUM(left_over) AS DECIMAL(38,2)) AS outstanding
+FROM aged WHERE left_over > 0 GROUP BY month, age_band
+"""
