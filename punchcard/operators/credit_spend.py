@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from punchcard import schema as S
 from punchcard.functions import columns as C
 from punchcard.operators import hot, vouchers
+from punchcard.session import checkpoint_root
 
 # Width of a money bucket in the interval lookup (currency units).
 BUCKET = Decimal("500")
@@ -65,6 +66,18 @@ def voucher_movements(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows
     return out.withColumns({c: F.col(c).cast(S.SUM_MONEY) for c in sums})
 
 
+def stored_movements(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """:func:`voucher_movements`, written once to the shared checkpoint folder.
+
+    The reports read the movements several times (opening credit, matching,
+    month-end spend); a reliable checkpoint computes the scan, the semi join
+    and the running sums once and cuts the lineage, so a lost executor
+    re-reads stored files instead of recomputing the windows.
+    """
+    checkpoint_root(clean.sparkSession)
+    return voucher_movements(clean, hot_rows, chunk_rows).checkpoint(eager=True)
+
+
 def redemption_after_activation(
     clean: DataFrame, bucket=BUCKET, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS
 ) -> DataFrame:
@@ -74,7 +87,7 @@ def redemption_after_activation(
     removal. Spend columns are null while the credit is not (fully) spent at
     the end of the ledger.
     """
-    moves = voucher_movements(clean, hot_rows, chunk_rows)
+    moves = stored_movements(clean, hot_rows, chunk_rows)
     return credit_matches(moves, opening_credit(moves), bucket).select(*MATCH_COLUMNS)
 
 
@@ -208,7 +221,7 @@ def voucher_credit_age(
     last_day = clean.agg(F.max("date").alias("d")).first()["d"]
     last_month = C.month_start(F.lit(last_day))
     one_month = F.expr("INTERVAL 1 MONTH")
-    moves = voucher_movements(clean, hot_rows, chunk_rows)
+    moves = stored_movements(clean, hot_rows, chunk_rows)
     opening = opening_credit(moves)
 
     # Member's total spend at every month end from its first month on. A kept
