@@ -70,6 +70,8 @@ CASES = {
     "purchase_gap": (Q.purchase_gap, steps.PURCHASE_GAP_SQL),
     "voucher_flags": (Q.voucher_flags, steps.VOUCHER_FLAGS_SQL),
     "write_ledger": (Q.write_ledger, features.LEDGER_FEATURES_SQL),
+    "patch_rows": (Q.apply_ledger_corrections, corrections.APPLY_LEDGER_CORRECTIONS_SQL),
+    "member_codes": (Q.member_code_table, codes.MEMBER_CODE_TABLE_SQL),
     "ledger_summary": (Q.ledger_summary, profiling.LEDGER_SUMMARY_SQL),
     "observation_period": (Q.observation_period, profiling.OBSERVATION_PERIOD_SQL),
     "column_profile": (Q.column_profile, profiling.COLUMN_PROFILE_SQL),
