@@ -57,3 +57,15 @@ def test_chunked_positions_equal_plain_positions(spark, sf001):
         profiling.order_ledger(clean).toPandas(),
         "positions",
     )
+
+
+def test_chunked_running_sums_equal_one_window(spark):
+    from pyspark.sql import functions as F
+
+    rows = clean_frame(spark, GOLDEN + EDGES)
+    sums = {"spent": F.col("value"), "rows_so_far": F.lit(1)}
+    plain = hot.member_running_sums(rows, sums).toPandas()
+    # Every member hot, one seq per chunk: every row is its own chunk.
+    chunked = hot.member_running_sums(rows, sums, hot_rows=0, chunk_rows=1).toPandas()
+    assert_same_rows(chunked, plain, "running sums")
+    assert set(plain.columns) == set(rows.columns) | set(sums)
