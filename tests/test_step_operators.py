@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from ledgers import EDGES, GOLDEN, clean_frame
-from punchcard.operators import discounts, features, intervals, vouchers
+from punchcard import schema as S
+from punchcard.operators import discounts, features, intervals, steps, vouchers
 from punchcard.sources import read_clean, table_path
 
 
@@ -55,8 +56,6 @@ def test_orphan_listing_matches_flags(spark, sf001):
 
 
 def test_window_steps_split_hot_members_the_same(spark, sf0001):
-    from punchcard.operators import steps
-
     clean = read_clean(spark, table_path(sf0001, "ledger_clean"))
     for name in ("voucher_balance", "attach_redemptions", "voucher_flags"):
         fn = getattr(steps, name)
@@ -66,14 +65,12 @@ def test_window_steps_split_hot_members_the_same(spark, sf0001):
 
 
 def test_step_outputs_follow_the_chain(spark):
-    from punchcard.operators import steps
-
     rows = clean_frame(spark, GOLDEN + EDGES)
     kept = vouchers.drop_orphan_redemptions(rows)
     assert_same_rows(steps.drop_orphan_redemptions(rows).toPandas(), kept.toPandas(), "kept")
     balanced = vouchers.voucher_balance(vouchers.split_voucher_amounts(kept), "min_amount")
     assert_same_rows(
         steps.voucher_balance(rows, top_up="min_amount").toPandas(),
-        balanced.select(*steps.S.CLEAN_COLUMNS, *steps.BALANCE_COLUMNS).toPandas(),
+        balanced.select(*S.CLEAN_COLUMNS, *steps.BALANCE_COLUMNS).toPandas(),
         "balance",
     )
