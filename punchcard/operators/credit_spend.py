@@ -282,6 +282,71 @@ def voucher_credit_age(
     )
 
 
+# Days after activation at which unspent credit is measured.
+BREAKAGE_HORIZONS = (90, 180, 365)
+
+
+def voucher_breakage(
+    clean: DataFrame,
+    horizons=BREAKAGE_HORIZONS,
+    bucket=BUCKET,
+    hot_rows: int = hot.HOT_ROWS,
+    chunk_rows: int = hot.CHUNK_ROWS,
+) -> DataFrame:
+    """Share of each activation month's credit still unspent 90, 180 and 365 days later.
+
+    Oldest credit is spent first. A credit counts for a horizon only when the
+    ledger reaches its activation day plus the horizon. What is left of it
+    then is its stretch beyond the member's total spend through that day. The
+    member's spend through a day is an as-of lookup at member-day grain: one
+    closing row per member and day with a spend, plus one row per distinct
+    member and query day, so each member's window is bounded by the calendar.
+    """
+    last_day = clean.agg(F.max("date").alias("d")).first()["d"]
+    moves = stored_movements(clean, hot_rows, chunk_rows)
+    matches = credit_matches(moves, opening_credit(moves), bucket)
+    asked = matches.select(
+        "member",
+        "seq",
+        "date",
+        "credit",
+        "_start",
+        "_end",
+        F.explode(F.array(*[F.lit(int(h)) for h in horizons])).alias("horizon_days"),
+    ).withColumn("_at", F.date_add("date", F.col("horizon_days")))
+    mature = asked.filter(F.col("_at") <= F.lit(last_day))
+
+    closing = (
+        moves.filter(F.col("amount") < 0)
+        .groupBy("member", F.col("date").alias("_day"))
+        .agg(F.max("_cout").alias("_close"))
+        .select("member", "_day", F.lit(0).alias("_kind"), "_close")
+    )
+    queries = mature.select("member", F.col("_at").alias("_day")).distinct().select(
+        "member", "_day", F.lit(1).alias("_kind"), F.lit(None).cast(S.SUM_MONEY).alias("_close")
+    )
+    upto = Window.partitionBy("member").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    spent = (
+        closing.unionByName(queries)
+        .withColumn("_spent", F.coalesce(F.last("_close", ignorenulls=True).over(upto), F.lit(0)))
+        .filter(F.col("_kind") == 1)
+        .select("member", F.col("_day").alias("_at"), "_spent")
+    )
+    left = F.greatest(
+        F.lit(0), F.least(F.col("credit"), F.col("_end") - F.greatest(F.col("_start"), F.col("_spent")))
+    )
+    return (
+        mature.join(spent, ["member", "_at"])
+        .groupBy(C.month_start(F.col("date")).alias("month"), "horizon_days")
+        .agg(
+            F.count(F.lit(1)).alias("credits"),
+            F.sum("credit").cast(S.SUM_MONEY).alias("credit"),
+            F.sum(left).cast(S.SUM_MONEY).alias("unspent"),
+        )
+        .withColumn("unspent_share", F.col("unspent").cast("double") / F.col("credit").cast("double"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over the view ledger_clean: the same matching
 # written as running sums and a range join of credit points into spend stretches.
 _CREDIT_CTES = """
@@ -358,3 +423,27 @@ aged AS (
 SELECT month, age_band, COUNT(*) AS credits, CAST(SUM(left_over) AS DECIMAL(38,2)) AS outstanding
 FROM aged WHERE left_over > 0 GROUP BY month, age_band
 """
+
+# Unspent share of each activation month's credit after each horizon, with the
+# member's spend through the horizon day found by a correlated subquery.
+VOUCHER_BREAKAGE_SQL = f"""
+WITH {_CREDIT_CTES},
+bounds AS (SELECT MAX(date) AS last_day FROM ledger_clean),
+asked AS (
+  SELECT c.*, h.horizon_days, CAST(c.date + h.horizon_days AS DATE) AS at_day
+  FROM credits c, (VALUES (90), (180), (365)) h(horizon_days), bounds b
+  WHERE c.date + h.horizon_days <= b.last_day
+),
+measured AS (
+  SELECT a.*, COALESCE((SELECT MAX(s.cout) FROM s WHERE s.member = a.member AND s.amount < 0
+                        AND s.date <= a.at_day), 0) AS spent
+  FROM asked a
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, horizon_days, COUNT(*) AS credits,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS credit,
+       CAST(SUM(GREATEST(0, LEAST(amount, p_first + amount - GREATEST(p_first, spent)))) AS DECIMAL(38,2)) AS unspent,
+       CAST(SUM(GREATEST(0, LEAST(amount, p_first + amount - GREATEST(p_first, spent)))) AS DOUBLE)
+         / CAST(SUM(amount) AS DOUBLE) AS unspent_share
+FROM measured GROUP BY ALL
+"""
+

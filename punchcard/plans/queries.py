@@ -181,6 +181,10 @@ def voucher_credit_age(spark: SparkSession, folder: str) -> DataFrame:
     return credit_spend.voucher_credit_age(_clean(spark, folder))
 
 
+def voucher_breakage(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_spend.voucher_breakage(_clean(spark, folder))
+
+
 # Raw-ledger profiles, validation and cleaning ----------------------------------------
 
 

@@ -66,3 +66,14 @@ def test_credit_age_bands_add_up_to_month_end_balances(spark, sf001):
     liability = reports.voucher_liability_by_month(reports.month_end_balances(clean)).collect()
     expected = {r["month"]: float(r["liability"]) for r in liability if r["liability"] != 0}
     assert by_age == expected
+
+
+def test_breakage_of_the_invented_member(spark):
+    rows = credit_spend.voucher_breakage(clean_frame(spark, ROWS), horizons=(30, 90)).collect()
+    # 90 days after either activation lies beyond the ledger's last day.
+    assert [(r["month"].isoformat(), r["horizon_days"]) for r in rows] == [("2020-01-01", 30)]
+    (r,) = rows
+    # After 30 days credit 3 is used up (spend through 2020-02-04 is 35) and
+    # credit 6 keeps 5 of its 10.
+    assert (r["credits"], float(r["credit"]), float(r["unspent"])) == (2, 30.0, 5.0)
+    assert abs(r["unspent_share"] - 5 / 30) < 1e-12

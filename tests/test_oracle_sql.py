@@ -55,6 +55,7 @@ CASES = {
     "member_day_summary": (Q.member_day_summary, profiling.MEMBER_DAY_SUMMARY_SQL),
     "redemption_after_activation": (Q.redemption_after_activation, credit_spend.REDEMPTION_AFTER_ACTIVATION_SQL),
     "voucher_credit_age": (Q.voucher_credit_age, credit_spend.VOUCHER_CREDIT_AGE_SQL),
+    "voucher_breakage": (Q.voucher_breakage, credit_spend.VOUCHER_BREAKAGE_SQL),
     "scan_ledger": (Q.scan_ledger, steps.SCAN_LEDGER_SQL),
     "exclude_types": (Q.exclude_types, steps.EXCLUDE_TYPES_SQL),
     "recode_devices": (Q.recode_devices, steps.RECODE_DEVICES_SQL),
