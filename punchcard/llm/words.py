@@ -9,6 +9,7 @@ batch come from a few whole-array numpy operations.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,20 +36,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Powers:
-    """Powers of STEP and of its inverse, for as many bytes as a chunk needs."""
+@lru_cache(maxsize=4)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(
+        np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, factor)]), dtype=np.uint64) for factor in (STEP, UNSTEP)
+    )
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            self.up = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, STEP)]), dtype=np.uint64)
-            self.down = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, UNSTEP)]), dtype=np.uint64)
-        return self.up, self.down
-
-
-_powers = Powers()
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` or more powers of STEP and of its inverse."""
+    return _powers(1 << max(20, int(n).bit_length()))
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +87,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray, lower: bool = True) -> tu
     word_bounds = np.searchsorted(starts, bounds)
     if not len(starts):
         return np.zeros(0, np.uint64), word_bounds
-    up, down = _powers.upto(len(part))
+    up, down = powers(len(part))
     values = (_lower_values if lower else _byte_values)[part] * up[: len(part)]
     return mix(np.add.reduceat(values, starts) * down[starts]), word_bounds
 
