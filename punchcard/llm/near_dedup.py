@@ -104,28 +104,66 @@ def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), lists], ["doc_id", "shingles"])
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole shingle sets of the documents that ``wanted`` (doc_id) names."""
+    # As many documents are wanted as there are copies, so their ids are not broadcast.
+    texts = docs.select("doc_id", "text").join(wanted.distinct().hint("merge"), "doc_id", "left_semi")
+    return stored(texts.mapInArrow(shingle_batches, "doc_id long, shingles array<long>"), "shingles")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets reach the similarity."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(shingle_batches, "doc_id long, shingles array<long>"), "shingles")
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b"
-    )
+    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - common
     return both.filter(100 * common >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can still reach the similarity.
+
+    Of two sets that are similar enough, each has a shared shingle among its
+    first quarter and one more when all are put in the same order. Ordered from
+    the rarest on, a copy with many changes has only its own shingles there and
+    meets nobody, whereas the shingles of a large group come last.
+    """
+    entries = members.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
+    ordered = (
+        entries.join(counts, "shingle")
+        .groupBy("doc_id", "component", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("ordered"))
+    )
+    first = F.col("n") - F.ceil(F.col("n") * SIMILARITY_PERCENT / 100) + 1
+    heads = stored(
+        ordered.select("doc_id", "component", "n", F.posexplode(F.slice("ordered", 1, first.cast("int"))).alias("at", "head"))
+        .filter("head.documents > 1")
+        .select("doc_id", "component", "n", "at", "head.shingle"),
+        "rare-shingles",
+    )
+    mixed = heads.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    left = heads.join(mixed.select("shingle"), "shingle", "left_semi")
+    right = left.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("doc_id", "component", "n", "at")])
+    # Nothing before the first shared shingle is shared: what follows it must suffice.
+    most_common = F.least(F.col("n") - F.col("at"), F.col("b_n") - F.col("b_at"))
+    fits = (100 + SIMILARITY_PERCENT) * most_common >= SIMILARITY_PERCENT * (F.col("n") + F.col("b_n"))
+    return (
+        left.join(right, "shingle")
+        .filter((F.col("component") < F.col("b_component")) & fits)
+        .select(F.greatest("doc_id", "b_doc_id").alias("a"), F.least("doc_id", "b_doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that join all documents of one near-duplicate component.
 
     Documents with one and the same shingle set are linked to the smallest of
     them, and only that one is compared further. In each band's bucket every
-    document is first compared with the smallest one. Whatever a bucket then
-    still holds of different components is compared across components, so no
-    link is lost, and the copies of a large group are never paired with each
-    other.
+    document is first compared with the smallest one. Where a bucket then still
+    holds different components, its documents are compared across components by
+    their rarest shingles. So no link between components is lost, and a large
+    group's copies are never paired with each other.
     """
     filled = signatures.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
@@ -135,23 +173,15 @@ def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     entries = marked.filter("doc_id = first_id").select("doc_id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(entries.join(buckets.select("band", "pivot"), "band"), "buckets")
-    tried = stored(shared.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    links = stored(verified(tried, docs), "links")
+    sets = shingle_sets(docs, shared.select("doc_id"))
+    pairs = shared.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = stored(verified(pairs, sets), "links")
 
-    groups = connected_components(links)
-    members = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    members = shared.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_members = stored(members.join(mixed.select("band"), "band", "left_semi"), "open")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    across = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component")))
-        .select(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    return copies.union(links).union(verified(stored(across, "pairs"), docs))
+    open_members = members.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
+    return copies.union(links).union(verified(rare_shingle_pairs(open_members, sets), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
