@@ -1,10 +1,8 @@
 """Change feed against the raw ledger: merge (upsert/delete, latest wins) and append.
 
-The merge is one aggregation keyed by ``seq`` over the union of raw rows and
-change records: each seq keeps the entry with the greatest
-``(is_change, loaded_at, change_id)``, so a change always beats the raw row and
-later changes beat earlier ones. ``max`` over a struct combines map-side, so
-the exchange carries at most one candidate per seq and task.
+The feed is reduced to the last change of each ``seq``. Raw rows without a
+change pass through as they are: while the changed keys are few, Spark
+broadcasts them and the raw ledger is not shuffled.
 """
 
 from __future__ import annotations
@@ -28,30 +26,15 @@ def merge_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     A seq without changes keeps its raw row; a delete of an unknown seq does
     nothing. Applying the same feed twice gives the same table.
     """
-    base = raw.select(
-        "seq",
-        F.struct(
-            F.lit(0).alias("is_change"),
-            F.lit(None).cast("timestamp_ntz").alias("change_at"),
-            F.lit(None).cast("bigint").alias("change_id"),
-            F.lit("upsert").alias("op"),
-            *[F.col(c) for c in PAYLOAD],
-        ).alias("entry"),
+    content = F.struct("op", *PAYLOAD)
+    latest = (
+        distinct_changes(changes)
+        .groupBy("seq")
+        .agg(F.max_by(content, F.struct("loaded_at", "change_id")).alias("e"))
+        .select("seq", "e.*")
     )
-    feed = distinct_changes(changes).select(
-        "seq",
-        F.struct(
-            F.lit(1).alias("is_change"),
-            F.col("loaded_at").alias("change_at"),
-            F.col("change_id"),
-            F.col("op"),
-            *[F.col(c) for c in PAYLOAD],
-        ).alias("entry"),
-    )
-    latest = base.unionByName(feed).groupBy("seq").agg(F.max("entry").alias("e"))
-    return latest.filter(F.col("e.op") == "upsert").select(
-        "seq", *[F.col(f"e.{c}").alias(c) for c in PAYLOAD]
-    ).select(*S.RAW_COLUMNS)
+    changed = latest.filter(F.col("op") == "upsert").select(*S.RAW_COLUMNS)
+    return raw.join(latest.select("seq"), "seq", "left_anti").select(*S.RAW_COLUMNS).unionByName(changed)
 
 
 def append_new_rows(raw: DataFrame, changes: DataFrame) -> DataFrame:

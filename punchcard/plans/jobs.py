@@ -3,11 +3,9 @@
 Each job reads its inputs with declared schemas, checks required columns
 before any work, and writes Parquet tables. Whole-table outputs are replaced
 with Spark's overwrite commit (a rerun after a stop leaves one complete
-table). Jobs that update a stored table in place first materialise the new
-contents in a staging table under the shared checkpoint folder, named after
-the inputs, and only then replace the stored table from it; a restart finds
-the complete staging table and finishes the replacement instead of reading a
-half-replaced input.
+table). Jobs that update a stored table in place first write the new contents
+to a staging table beside it, and only then replace the stored table from it;
+a restart, also in another session, completes a replacement that was cut off.
 
 Usage::
 
@@ -17,7 +15,7 @@ Usage::
 from __future__ import annotations
 
 import argparse
-import hashlib
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,38 +36,42 @@ from punchcard.sources import (
 )
 
 
-def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Stable digest of the listed files (names, sizes, modification times) under ``paths``."""
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of the table at ``path`` that an earlier run left half done.
+
+    Overwriting clears the table before it writes, so only a table without its
+    success mark was cut off, and the newest complete staging table holds what
+    it should be. A table that is complete is left alone: it may have newer rows.
+    """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for path in paths:
-        digest.update(path.encode())
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:20]
-
-
-def replace_in_place(spark: SparkSession, build: Callable[[], DataFrame], path: str, key: str) -> None:
-    """Replace the stored table at ``path`` with ``build()`` so that a restart can finish it.
-
-    ``build`` runs only when no complete staging table exists for ``key``; a
-    run stopped while replacing ``path`` therefore resumes from the staging
-    table and never reads the half-replaced table.
+    folder = jvm.org.apache.hadoop.fs.Path(staging_folder(path))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if table_complete(spark, path) or not fs.exists(folder):
+        return
+    staged = sorted(status.getPath().toString() for status in fs.listStatus(folder))
+    complete = [table for table in staged if table_complete(spark, table)]
+    if complete:
+        write_table(spark.read.parquet(complete[-1]), path)
+
+
+def staging_folder(path: str) -> str:
+    """Where replacements of the table at ``path`` wait: beside it, so that any later session finds them."""
+    return f"{path.rstrip('/')}.replacements"
+
+
+def replace_in_place(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> None:
+    """Replace the stored table at ``path`` with ``build()`` so that a stop at any point loses nothing.
+
+    The new contents are written to a staging table of this run first and only
+    then over the stored one. A run that finds the stored table cut off
+    completes it before it builds anew from it.
     """
-    staging = f"{checkpoint_root(spark).rstrip('/')}/staging-{key}"
-    if not table_complete(spark, staging):
-        write_table(build(), staging)
+    finish_replacement(spark, path)
+    staging = f"{staging_folder(path)}/{time.time_ns():020d}"
+    write_table(build(), staging)
     write_table(spark.read.parquet(staging), path)
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def run_clean_job(spark: SparkSession, raw_path: str, clean_path: str, codes_path: str | None = None) -> None:
@@ -118,11 +120,10 @@ def run_raw_to_prepared(
 
 def run_merge_changes_job(spark: SparkSession, raw_path: str, changes_path: str) -> None:
     """Merge the change feed into the stored raw ledger in place (upserts and deletes)."""
-    key = "merge-" + input_fingerprint(spark, changes_path) + hashlib.sha1(raw_path.encode()).hexdigest()[:8]
     def merged() -> DataFrame:
         return changes.merge_changes(read_raw(spark, raw_path), read_changes(spark, changes_path))
 
-    replace_in_place(spark, merged, raw_path, key)
+    replace_in_place(spark, merged, raw_path)
 
 
 def run_refresh_after_changes(
@@ -155,15 +156,13 @@ def run_refresh_after_corrections(
     spark: SparkSession, prepared_path: str, clean_path: str, corrections_path: str
 ) -> None:
     """Replace only corrected members' rows of the stored prepared ledger."""
-    key = "refresh-" + input_fingerprint(spark, corrections_path, clean_path)
-    key += hashlib.sha1(prepared_path.encode()).hexdigest()[:8]
     def refreshed() -> DataFrame:
         prepared = spark.read.parquet(prepared_path)
         clean = read_clean(spark, clean_path)
         fixes = read_corrections(spark, corrections_path)
         return pipelines.refresh_after_corrections(prepared, clean, fixes)
 
-    replace_in_place(spark, refreshed, prepared_path, key)
+    replace_in_place(spark, refreshed, prepared_path)
 
 
 def run_extend_codes_job(spark: SparkSession, codes_path: str, changes_path: str) -> None:

@@ -271,7 +271,10 @@ def extend_member_codes(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_prepared_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     from punchcard.plans import pipelines
 
-    return pipelines.raw_to_prepared(merge_ledger_changes(spark, folder))
+    # The cleaning steps read the merged ledger several times; it is merged once.
+    merged = scratch_path(spark, "merged-ledger")
+    write_table(merge_ledger_changes(spark, folder), merged)
+    return pipelines.raw_to_prepared(read_raw(spark, merged))
 
 
 def apply_ledger_corrections(spark: SparkSession, folder: str) -> DataFrame:

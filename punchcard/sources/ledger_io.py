@@ -73,10 +73,10 @@ def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier output.
 
-    Spark's file commit protocol only moves task files into place when the
-    whole job commits and marks success with ``_SUCCESS``; a stopped run leaves
-    no half table behind, and a rerun replaces the folder wholly, so the
-    output is never doubled.
+    Earlier output is cleared before the new files are written, and ``_SUCCESS``
+    marks a table whose job committed. A run stopped in between leaves a folder
+    without that mark; a rerun replaces it wholly, so the output is never
+    doubled. Updates of a table from its own rows need a staging table.
     """
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:

@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from punchcard import schema as S
@@ -47,18 +48,71 @@ def test_raw_to_prepared_job_writes_all_tables(spark, sf001, scratch):
     assert quarantine.count() == Q.validate_raw_ledger(spark, sf001).filter("NOT valid").count()
 
 
-def test_merge_job_is_in_place_idempotent_and_resumable(spark, sf001, scratch):
+def test_merge_job_is_in_place_and_idempotent(spark, sf001, scratch):
     raw = os.path.join(scratch, "raw")
     _copy_table(spark, table_path(sf001, "ledger_raw"), raw)
     feed = table_path(sf001, "ledger_changes")
     expected = Q.merge_ledger_changes(spark, sf001).toPandas()
+    for run in ("merged", "again"):
+        jobs.run_merge_changes_job(spark, raw, feed)
+        assert_same_rows(read_raw(spark, raw).toPandas(), expected, run)
+    assert os.listdir(jobs.staging_folder(raw)) == []
+
+
+def test_merge_job_keeps_rows_added_between_runs_of_one_feed(spark, sf001, scratch):
+    raw = os.path.join(scratch, "raw")
+    _copy_table(spark, table_path(sf001, "ledger_raw"), raw)
+    feed = table_path(sf001, "ledger_changes")
     jobs.run_merge_changes_job(spark, raw, feed)
-    assert_same_rows(read_raw(spark, raw).toPandas(), expected, "merged")
-    # A stop after the stored table was cleared but before it was rewritten:
-    # the rerun finishes from its complete staging table.
-    shutil.rmtree(raw)
+    merged = read_raw(spark, raw)
+    rows = merged.count()
+    added = merged.orderBy("seq").limit(50).withColumn("seq", F.col("seq") + 10**12)
+    spark.createDataFrame(added.collect(), added.schema).write.mode("append").parquet(raw)
     jobs.run_merge_changes_job(spark, raw, feed)
-    assert_same_rows(read_raw(spark, raw).toPandas(), expected, "resumed")
+    assert read_raw(spark, raw).count() == rows + 50
+
+
+def _stop_while_replacing(monkeypatch, path):
+    """The next write of ``path`` clears the table and then fails, like a job that is stopped there."""
+    write = jobs.write_table
+
+    def stopped(df, to, *args):
+        if to == path:
+            shutil.rmtree(path)
+            os.makedirs(path)
+            raise KeyboardInterrupt
+        write(df, to, *args)
+
+    monkeypatch.setattr(jobs, "write_table", stopped)
+
+
+def test_stopped_replacements_finish_in_a_new_session(spark, sf001, scratch, monkeypatch):
+    raw, prepared = (os.path.join(scratch, n) for n in ("raw", "prepared"))
+    feed, clean, fixes = (table_path(sf001, n) for n in ("ledger_changes", "ledger_clean", "ledger_corrections"))
+    _copy_table(spark, table_path(sf001, "ledger_raw"), raw)
+    jobs.run_feature_job(spark, clean, prepared)
+    runs = {
+        raw: (lambda s: jobs.run_merge_changes_job(s, raw, feed), Q.merge_ledger_changes),
+        prepared: (
+            lambda s: jobs.run_refresh_after_corrections(s, prepared, clean, fixes),
+            Q.refresh_features_after_corrections,
+        ),
+    }
+    for path, (run, query) in runs.items():
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            _stop_while_replacing(patch, path)
+            run(spark)
+        assert not table_complete(spark, path)
+        # Nothing of the stopped session is known to the next one but the files.
+        later = spark.newSession()
+        run(later)
+        want = query(spark, sf001).toPandas()
+        assert_same_rows(later.read.parquet(path).select(*want.columns).toPandas(), want, path)
+
+
+def test_small_feeds_leave_the_raw_ledger_unshuffled(spark, sf001):
+    plan = Q.merge_ledger_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_refresh_after_corrections_job(spark, sf001, scratch):
