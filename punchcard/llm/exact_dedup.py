@@ -80,13 +80,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The input rows that stay, one per distinct text, with all their columns."""
-    kept = text_groups(docs).select(F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_sha"))
-    marked = docs.withColumn("_sha", F.sha2(normal_text(F.col("text")), 256))
-    return (
-        marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_sha") == F.col("_keep_sha")), "left_semi")
-        .dropDuplicates(["doc_id", "_sha"])
-        .select(*docs.columns)
-    )
+    # One pair of keys for the join and for repeated rows, so that texts move once here.
+    keys = ["_keep_id", "_keep_sha"]
+
+    def key(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_keep_id")
+
+    kept = text_groups(docs).select(key("keep_id"), F.col("text_sha256").alias("_keep_sha"))
+    marked = docs.select("*", key("doc_id"), F.sha2(normal_text(F.col("text")), 256).alias("_keep_sha"))
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
