@@ -178,10 +178,11 @@ def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     links = stored(verified(pairs, sets), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    stars = groups.toDF("a", "b")  # all that the links say, in one link a document
     members = shared.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_members = members.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
-    return copies.union(links).union(verified(rare_shingle_pairs(open_members, sets), sets))
+    return copies.union(stars).union(verified(rare_shingle_pairs(open_members, sets), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
