@@ -60,13 +60,12 @@ def parse_turns(formatted: str) -> list[tuple[str, str]] | None:
 
 def render_turn(role: str, text: str) -> tuple[str, int, int]:
     """A formatted turn that reads back as exactly (role, text), and the place of its text in it."""
-    head, body = role, text
-    while parse_turns(formatted := f"{START}{head}\n{body}{END}\n") != [(role, text)]:
-        if head == (safe_head := escaped_role(role)) and body == (safe_body := escaped(text)):
-            raise ValueError("a turn doesn't read back as it was written")
-        head, body = (head, escaped(text)) if body == text else (safe_head, safe_body)
-    start = len(START) + len(head) + 1
-    return formatted, start, start + len(body)
+    for head, body in ((role, text), (role, escaped(text)), (escaped_role(role), escaped(text))):
+        formatted = f"{START}{head}\n{body}{END}\n"
+        if parse_turns(formatted) == [(role, text)]:
+            start = len(START) + len(head) + 1
+            return formatted, start, start + len(body)
+    raise ValueError("a turn doesn't read back as it was written")
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
