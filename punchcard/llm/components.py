@@ -48,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's smallest one.
     """
     a, b = links.columns
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b")
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter(f"{a} <> {b}")
+    # The second union-find sees a node's links together and leaves about one of them.
+    links = links.mapInArrow(local_forest, "a long, b long").repartition("a").sortWithinPartitions("a")
     links = stored(links.mapInArrow(local_forest, "a long, b long").distinct(), "links")
     while True:
         both = links.union(links.select("b", "a"))
