@@ -6,15 +6,16 @@ digits of N. Codes are pseudonyms, not anonymisation: they reveal order of
 appearance and keep each member's history intact.
 
 Ranking N members with one global ``row_number`` would put every member into a
-single task. Instead members are bucketed by ranges of their first ``seq``,
-numbered within each bucket in parallel, and shifted by the running total of
-the bucket sizes. The bucket table has at most ``MAX_BUCKETS`` rows, so the
-one place that runs in a single task, and the broadcast of the offsets, have a
-fixed size bound whatever the data size.
+single task. Instead members are bucketed between quantiles of their first
+``seq``, numbered within each bucket in parallel, and shifted by the running
+total of the bucket sizes. The bucket table has at most ``MAX_BUCKETS`` rows, so
+the one place that runs in a single task, and the broadcast of the offsets, have
+a fixed size bound whatever the data size.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from punchcard import schema as S
 from punchcard.functions import columns as C
 from punchcard.operators import cleaning
 
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 2000
 
 
 def rank_by_key(
@@ -31,21 +32,20 @@ def rank_by_key(
     """Add ``ordinal`` 1..N by ascending ``key`` (then ``tie``) and ``rank_total`` = N.
 
     ``key`` must be an integral column and ``(key, tie)`` unique. One small
-    action reads the key range to size the buckets; rows are then ranked inside
-    buckets in parallel and the bucket offsets (at most ``max_buckets`` rows)
-    are broadcast back.
+    action reads quantiles of the key, so that buckets hold about equally many
+    rows however the keys lie; rows are then ranked inside buckets in parallel
+    and the bucket offsets (at most ``max_buckets`` rows) are broadcast back.
     """
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
+    shares = [k / max_buckets for k in range(1, max_buckets)]
+    keyed = df.withColumn("_key", F.col(key).cast("double"))
+    cuts = keyed.approxQuantile("_key", shares, 1 / (4 * max_buckets))
+    if not cuts:
         return df.withColumns(
             {"ordinal": F.lit(None).cast("bigint"), "rank_total": F.lit(0).cast("bigint")}
         )
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max_buckets))
     order = [key] + ([tie] if tie else [])
-    bucketed = df.withColumn(
-        "_bucket", ((F.col(key) - F.lit(lo)).cast("decimal(38,0)") / F.lit(width)).cast("bigint")
-    )
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(keyed).drop("_key")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most max_buckets rows: this single-partition running total stays small.
     in_order = Window.orderBy("_bucket")

@@ -6,9 +6,11 @@ card can hold a large share of all rows, so members with more than
 
 1. Orphan redemptions are found with a join to the member-days that have a
    purchase (one row per hot member and day, bounded by the calendar).
-2. Rows are grouped into chunks keyed by ``(member, date, trx_type, seq div
-   CHUNK_ROWS)``. Chunks follow member order, and since ``seq`` is unique a
-   chunk holds at most ``CHUNK_ROWS`` rows. Windows run inside chunks.
+2. Rows are grouped into chunks: one per member, day and type, and where such
+   a group has more than ``CHUNK_ROWS`` rows, ``GROUP_PARTS`` chunks of about
+   equal size between quantiles of its ``seq``. Chunks follow member order
+   whatever the order of ``seq``, and a member has at most ``GROUP_PARTS`` per
+   calendar day and type. Windows run inside chunks.
 3. One summary row per chunk (its voucher total, lowest running sum, largest
    spend, first movement) goes through a second, small window per member that
    turns chunk totals into offsets and looks ahead to the next chunk.
@@ -29,8 +31,9 @@ from punchcard.functions import columns as C
 
 # Members with more rows than this are split into chunks.
 HOT_ROWS = 2_000_000
-# A chunk spans this many consecutive seq values, so it never holds more rows.
+# A member's rows of one day and type are one chunk up to this many rows, and GROUP_PARTS chunks beyond.
 CHUNK_ROWS = 1_000_000
+GROUP_PARTS = 100
 # Expected sampled rows of a member exactly at the threshold when detecting hot members.
 SAMPLE_HITS = 2_000
 # Largest lookup table (hot members, or their purchase days) broadcast to every task.
@@ -95,16 +98,37 @@ def drop_orphans_by_join(ledger: DataFrame, days_are_few: bool = False) -> DataF
     return flagged.filter(~orphan).drop("_has_p")
 
 
+def with_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Number the chunks within each member, day and type as ``_blk``, ascending with ``seq``."""
+    group = ["member", "date", "trx_type"]
+    large = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > chunk_rows).select(*group)
+    groups = large.count()
+    if not groups:
+        return rows.withColumn("_blk", F.lit(0))
+    few = groups <= MAX_BROADCAST_ROWS // GROUP_PARTS
+    shares = [k / GROUP_PARTS for k in range(1, GROUP_PARTS)]
+    cuts = (
+        rows.select(*group, "seq")
+        .join(F.broadcast(large) if few else large, group, "left_semi")
+        .groupBy(*group)
+        .agg(F.percentile_approx("seq", shares, 10 * GROUP_PARTS).alias("_cuts"))
+    )
+    passed = F.size(F.filter("_cuts", lambda cut: cut < F.col("seq")))
+    return (
+        rows.join(F.broadcast(cuts) if few else cuts, group, "left")
+        .withColumn("_blk", F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
+        .drop("_cuts")
+    )
+
+
 def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Window results of the feature job for hot members, computed chunk by chunk."""
     kept = drop_orphans_by_join(ledger.select(*S.CLEAN_COLUMNS), days_are_few=True)
-    x = kept.withColumns(
-        {"_a": C.voucher_amount(), "_blk": F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")}
-    )
+    x = with_chunks(kept, chunk_rows).withColumn("_a", C.voucher_amount())
     inside = Window.partitionBy(*CHUNK_KEY).orderBy("seq")
     local = x.withColumns(
         {"_lr": F.sum("_a").over(C.running(inside)), "_local_lead_a": F.lead("_a").over(inside)}
-    )
+    ).withColumn("_local_low", F.min("_lr").over(C.running(inside)))
 
     # One row per chunk; grouped on the window's own partitioning, so no new exchange.
     chunks = local.groupBy(*CHUNK_KEY).agg(
@@ -129,11 +153,16 @@ def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
             ),
             "_low_ma": F.min("_c_min_a").over(C.whole(across)),
         }
-    ).withColumn("_low_rm", F.min(F.col("_off") + F.col("_c_min_r")).over(C.whole(across)))
+    )
+    chunk_low = F.min(F.col("_off") + F.col("_c_min_r"))
+    chunks = chunks.withColumns(
+        {"_low_rm": chunk_low.over(C.whole(across)), "_low_before": chunk_low.over(before)}
+    )
 
     joined = local.join(
         chunks.select(
-            *CHUNK_KEY, "_off", "_next_first_a", "_next_p_chunk_day", "_next_nr_chunk_day", "_low_rm", "_low_ma"
+            *CHUNK_KEY, "_off", "_next_first_a", "_next_p_chunk_day", "_next_nr_chunk_day",
+            "_low_rm", "_low_ma", "_low_before",
         ),
         CHUNK_KEY,
     )
@@ -147,6 +176,7 @@ def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         (F.col("_off") + F.col("_lr")).alias("_r"),
         "_low_rm",
         "_low_ma",
+        F.least(F.col("_off") + F.col("_local_low"), "_low_before").alias("_low_so_far"),
         F.when(not_last & C.is_type(S.PURCHASE), F.col("date"))
         .otherwise(F.col("_next_p_chunk_day"))
         .alias("_next_p_day"),
@@ -158,8 +188,7 @@ def chunked_stage(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
 
 def chunked_positions(ledger: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Position in member order and member row count for hot members, chunk by chunk."""
-    x = ledger.withColumn("_blk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"))
-    local = x.withColumn("_rn", F.row_number().over(Window.partitionBy(*CHUNK_KEY).orderBy("seq")))
+    local = with_chunks(ledger, chunk_rows).withColumn("_rn", F.row_number().over(Window.partitionBy(*CHUNK_KEY).orderBy("seq")))
     chunks = local.groupBy(*CHUNK_KEY).agg(F.count(F.lit(1)).alias("_c_n"))
     across = Window.partitionBy("member").orderBy("date", "trx_type", "_blk")
     chunks = chunks.select(
@@ -204,7 +233,7 @@ def _plain_running(x: DataFrame, sums: dict) -> DataFrame:
 
 
 def _chunked_running(x: DataFrame, sums: dict, chunk_rows: int) -> DataFrame:
-    x = x.withColumn("_blk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"))
+    x = with_chunks(x, chunk_rows)
     inside = C.running(Window.partitionBy(*CHUNK_KEY).orderBy("seq"))
     local = x.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(inside) for name in sums})
     chunks = local.groupBy(*CHUNK_KEY).agg(*[F.sum(f"_v_{name}").alias(f"_c_{name}") for name in sums])

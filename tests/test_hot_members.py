@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from frames import assert_same_rows
 from ledgers import EDGES, GOLDEN, clean_frame
-from punchcard.operators import features, hot
+from punchcard.operators import codes, features, hot
 from punchcard.sources import read_clean, table_path
 
 
@@ -32,6 +34,25 @@ def test_chunked_variants_and_balances_equal_plain(spark, sf001):
     )
 
 
+def test_chunks_stay_small_whatever_the_order_of_seq(spark):
+    # Made up: one member with 300 rows a day, seq shuffled over the days, and one huge seq.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") == 7, F.lit(10**17)).otherwise(F.col("id") * 7919 % 3000).alias("seq"),
+        F.lit("M").alias("member"),
+        F.date_add(F.lit("2018-01-01"), (F.col("id") % 10).cast("int")).alias("date"),
+        F.lit("Purchase").alias("trx_type"),
+    )
+    sizes = hot.with_chunks(rows, chunk_rows=50).groupBy(*hot.CHUNK_KEY).count().toPandas()["count"]
+    assert sizes.sum() == 3000 and sizes.max() <= 10 and len(sizes) <= 10 * hot.GROUP_PARTS
+    assert hot.with_chunks(rows, chunk_rows=300).groupBy(*hot.CHUNK_KEY).count().count() == 10
+
+
+def test_ranks_are_exact_with_one_huge_key(spark):
+    keys = spark.range(2000).select(F.when(F.col("id") == 3, F.lit(10**17)).otherwise(F.col("id") * 3).alias("key"))
+    ranked = codes.rank_by_key(keys, "key", max_buckets=20).orderBy("key").toPandas()
+    assert ranked["ordinal"].tolist() == list(range(1, 2001)) and (ranked["rank_total"] == 2000).all()
+
+
 def test_every_member_hot_on_the_golden_rows(spark):
     rows = clean_frame(spark, GOLDEN + EDGES)
     assert_same_rows(
@@ -60,8 +81,6 @@ def test_chunked_positions_equal_plain_positions(spark, sf001):
 
 
 def test_chunked_running_sums_equal_one_window(spark):
-    from pyspark.sql import functions as F
-
     rows = clean_frame(spark, GOLDEN + EDGES)
     sums = {"spent": F.col("value"), "rows_so_far": F.lit(1)}
     plain = hot.member_running_sums(rows, sums).toPandas()
