@@ -72,7 +72,7 @@ def ledger_features_min_amount(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD)
     return ledger_features(clean, threshold, top_up="min_amount")
 
 
-STAGE_COLUMNS = S.CLEAN_COLUMNS + ["_a", "_lead_a", "_r", "_low_rm", "_low_ma", "_next_p_day", "_next_nr_day"]
+STAGE_COLUMNS = S.CLEAN_COLUMNS + ["_a", "_lead_a", "_r", "_low_rm", "_low_ma", "_low_so_far", "_next_p_day", "_next_nr_day"]
 
 
 def plain_stage(clean: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def plain_stage(clean: DataFrame) -> DataFrame:
 
     Columns: the clean columns; ``_a`` (voucher movement), ``_lead_a`` (next
     row's movement), ``_r`` (running sum), ``_low_rm`` (member's lowest
-    running sum), ``_low_ma`` (member's largest single spend), and the days of
-    the next purchase and of the next non-redemption row. Orphans are gone.
+    running sum), ``_low_ma`` (member's largest single spend), ``_low_so_far``
+    (lowest running sum up to the row), and the days of the next purchase and
+    of the next non-redemption row. Orphans are gone.
     Every window shares one partitioning and order, so this is one exchange
     and one sort.
     """
@@ -97,7 +98,8 @@ def plain_stage(clean: DataFrame) -> DataFrame:
             "_low_ma": F.min("_a").over(C.whole(w)),
         }
     )
-    x = x.withColumn("_low_rm", F.min("_r").over(C.whole(w)))
+    lows = {"_low_rm": F.min("_r").over(C.whole(w)), "_low_so_far": F.min("_r").over(C.running(w))}
+    x = x.withColumns(lows)
     return x.select(*STAGE_COLUMNS)
 
 
@@ -165,6 +167,14 @@ def feature_variants(clean: DataFrame, threshold=S.DEFAULT_THRESHOLD, hot_rows:
     return out.select(*prepared_exprs(), *extra)
 
 
+def known_balances(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
+    """Purchases with the balance as known on the day: raised by the lowest point so far, not by later ones."""
+    zero = F.lit(0).cast(S.MONEY)
+    known = (F.col("_r") - F.least("_low_so_far", zero)).cast(S.SUM_MONEY).alias("known_balance")
+    stage = feature_stage(clean, hot_rows, chunk_rows)
+    return finish(stage, S.DEFAULT_THRESHOLD).filter(C.is_type(S.PURCHASE)).select(*prepared_exprs(), known)
+
+
 def member_balances(clean: DataFrame, top_up: str = "running_min", hot_rows: int = hot.HOT_ROWS,
                     chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
     """voucher_cumsum on every non-orphan row, redemptions included.
