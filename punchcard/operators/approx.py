@@ -12,8 +12,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punchcard import schema as S
-
 # Relative standard deviation of the HyperLogLog++ estimates: 5% error is five
 # standard deviations away.
 DISTINCT_RSD = 0.01
@@ -28,7 +26,7 @@ def approx_distinct_members(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     ).select(F.lit("*").alias("trx_type"), "members", "rows")
     per_type = (
-        raw.filter(F.col("trx_type").isin(*S.TRX_TYPES))
+        raw.filter(F.col("trx_type").isNotNull())
         .groupBy("trx_type")
         .agg(
             F.approx_count_distinct("member", DISTINCT_RSD).alias("members"),

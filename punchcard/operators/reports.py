@@ -14,6 +14,10 @@ from punchcard import schema as S
 from punchcard.functions import columns as C
 from punchcard.operators import changes, cleaning, codes, corrections, features, hot, profiling, vouchers
 
+CHECK_RULES = [
+    "null_cells", "orphans_left", "negative_balance", "redemptions_left",
+    "activation_gap_missing", "purchase_gap_nulls", "flag_count",
+]
 
 
 def member_order_key():
@@ -170,11 +174,11 @@ def feature_control_totals(clean: DataFrame, variants: DataFrame) -> DataFrame:
 def check_ledger(clean: DataFrame, variants: DataFrame) -> DataFrame:
     """Violations of the ledger invariants per rule under both top-up rules (14 rows).
 
-    Rules: null_cells (clean rows with a null), orphans_left (orphans surviving
-    their removal), negative_balance, redemptions_left, activation_gap_missing
-    (activations ending a history), purchase_gap_nulls (buyers without exactly
-    one open purchase gap) and flag_count (purchases without exactly one
-    voucher flag).
+    Rules: null_cells (clean rows with a null), orphans_left (redemptions without
+    a purchase that day among the rows the balance is computed from),
+    negative_balance, redemptions_left, activation_gap_missing (activations
+    ending a history), purchase_gap_nulls (buyers without exactly one open
+    purchase gap) and flag_count (purchases without exactly one voucher flag).
     """
     any_null = F.lit(False)
     for c in S.CLEAN_COLUMNS:
@@ -182,54 +186,53 @@ def check_ledger(clean: DataFrame, variants: DataFrame) -> DataFrame:
     nulls = clean.agg(F.count_if(any_null).alias("null_cells"))
     purchase = C.is_type(S.PURCHASE)
 
-    def flag_count(miss: str, empty: str):
+    member_days = features.member_balances(clean).groupBy("member", "date").agg(
+        F.count_if(purchase).alias("purchases"), F.count_if(C.is_type(S.REDEMPTION)).alias("redemptions")
+    )
+    orphans = member_days.agg(F.sum(F.when(F.col("purchases") == 0, F.col("redemptions"))).alias("orphans_left"))
+
+    def wrong_flags(miss: str, empty: str):
         n = F.col("p_v_red").cast("int") + F.col(miss).cast("int") + F.col(empty).cast("int")
         return F.count_if(purchase & (n != 1))
 
-    per_member = variants.groupBy("member").agg(
-        F.count_if(purchase).alias("_p"),
-        F.count_if(purchase & F.col("delta_p").isNull()).alias("_np"),
-    )
-    gap_nulls = per_member.agg(
-        F.count_if((F.col("_p") > 0) & (F.col("_np") != 1)).alias("purchase_gap_nulls")
+    counts = {
+        "rm_negative_balance": F.count_if(F.col("voucher_cumsum") < 0),
+        "ma_negative_balance": F.count_if(F.col("voucher_cumsum_ma") < 0),
+        "redemptions_left": F.count_if(C.is_type(S.REDEMPTION)),
+        "activation_gap_missing": F.count_if(C.is_type(S.ACTIVATION) & F.col("delta_a").isNull()),
+        "rm_flag_count": wrong_flags("p_v_miss", "p_v_empty"),
+        "ma_flag_count": wrong_flags("p_v_miss_ma", "p_v_empty_ma"),
+    }
+    members = variants.groupBy("member").agg(
+        F.count_if(purchase).alias("purchases"),
+        F.count_if(purchase & F.col("delta_p").isNull()).alias("open_gaps"),
+        *[n.alias(name) for name, n in counts.items()],
     )
-    rows = variants.agg(
-        F.count_if(F.col("voucher_cumsum") < 0).alias("rm_negative_balance"),
-        F.count_if(F.col("voucher_cumsum_ma") < 0).alias("ma_negative_balance"),
-        F.count_if(C.is_type(S.REDEMPTION)).alias("redemptions_left"),
-        F.count_if(C.is_type(S.ACTIVATION) & F.col("delta_a").isNull()).alias(
-            "activation_gap_missing"
-        ),
-        flag_count("p_v_miss", "p_v_empty").alias("rm_flag_count"),
-        flag_count("p_v_miss_ma", "p_v_empty_ma").alias("ma_flag_count"),
+    rows = members.agg(
+        F.count_if((F.col("purchases") > 0) & (F.col("open_gaps") != 1)).alias("purchase_gap_nulls"),
+        *[F.sum(name).alias(name) for name in counts],
     )
-    kept = hot.drop_orphans_by_join(clean.select(*S.CLEAN_COLUMNS))
-    orphans_left = vouchers.orphan_redemptions(kept).agg(F.count(F.lit(1)).alias("orphans_left"))
-    wide = profiling.single_row([nulls, gap_nulls, rows, orphans_left])
-    parts = []
-    for top_up, prefix in (("running_min", "rm_"), ("min_amount", "ma_")):
-        rules = {
-            "null_cells": "null_cells",
-            "orphans_left": "orphans_left",
-            "negative_balance": f"{prefix}negative_balance",
-            "redemptions_left": "redemptions_left",
-            "activation_gap_missing": "activation_gap_missing",
-            "purchase_gap_nulls": "purchase_gap_nulls",
-            "flag_count": f"{prefix}flag_count",
-        }
-        stacked = wide.select(
+    found = [
+        F.struct(
             F.lit(top_up).alias("top_up"),
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(rule).alias("rule"), F.col(src).cast("bigint").alias("violations"))
-                        for rule, src in rules.items()
-                    ]
-                )
-            ).alias("r"),
+            F.lit(rule).alias("rule"),
+            F.coalesce(F.col(f"{prefix}{rule}" if f"{prefix}{rule}" in counts else rule), F.lit(0))
+            .cast("bigint")
+            .alias("violations"),
         )
-        parts.append(stacked.select("top_up", "r.rule", "r.violations"))
-    return parts[0].unionByName(parts[1])
+        for top_up, prefix in (("running_min", "rm_"), ("min_amount", "ma_"))
+        for rule in CHECK_RULES
+    ]
+    return profiling.single_row([nulls, orphans, rows]).select(F.inline(F.array(*found)))
+
+
+def monthly_closing_balances(clean: DataFrame) -> DataFrame:
+    """Each member's balance after its last row of every month in which it has one."""
+    return (
+        features.member_balances(clean)
+        .groupBy("member", C.month_start(F.col("date")).alias("month"))
+        .agg(F.max_by("voucher_cumsum", member_order_key()).alias("_close"))
+    )
 
 
 def month_end_balances(clean: DataFrame) -> DataFrame:
@@ -240,10 +243,7 @@ def month_end_balances(clean: DataFrame) -> DataFrame:
     are filled forward with a window over that small grid.
     """
     last_day = clean.agg(F.max("date").alias("d")).first()["d"]
-    balances = features.member_balances(clean)
-    monthly = balances.groupBy("member", C.month_start(F.col("date")).alias("month")).agg(
-        F.max_by("voucher_cumsum", member_order_key()).alias("_close")
-    )
+    monthly = monthly_closing_balances(clean)
     starts = monthly.groupBy("member").agg(F.min("month").alias("_first"))
     grid = starts.select(
         "member",
@@ -260,12 +260,69 @@ def month_end_balances(clean: DataFrame) -> DataFrame:
     return filled.select("member", "month", F.col("balance").cast(S.SUM_MONEY).alias("balance"))
 
 
-def voucher_liability_by_month(month_end: DataFrame) -> DataFrame:
-    """Members with credit and total outstanding credit at each month end."""
-    return month_end.groupBy("month").agg(
-        F.count_if(F.col("balance") > 0).alias("members_with_credit"),
-        F.sum("balance").cast(S.SUM_MONEY).alias("liability"),
+def voucher_liability_by_month(clean: DataFrame) -> DataFrame:
+    """Members with credit and total outstanding credit at each month end.
+
+    Adds up by month how members' balances changed since their previous month
+    with rows, and then over the months, so members without rows in a month
+    cost nothing.
+    """
+    zero = F.lit(0).cast(S.SUM_MONEY)
+    before = F.coalesce(F.lag("_close").over(Window.partitionBy("member").orderBy("month")), zero)
+    moves = monthly_closing_balances(clean).select(
+        "month",
+        (F.col("_close") - before).alias("credit"),
+        ((F.col("_close") > 0).cast("int") - (before > 0).cast("int")).alias("holders"),
+    )
+    by_month = moves.groupBy("month").agg(F.sum("credit").alias("credit"), F.sum("holders").alias("holders"))
+    last_day = clean.agg(F.max("date").alias("d")).first()["d"]
+    months = by_month.agg(F.min("month").alias("first")).select(
+        F.explode(F.sequence("first", C.month_start(F.lit(last_day)), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    so_far = C.running(Window.orderBy("month"))  # one row a month
+    return months.join(by_month, "month", "left").select(
+        "month",
+        F.sum("holders").over(so_far).alias("members_with_credit"),
+        F.sum("credit").over(so_far).cast(S.SUM_MONEY).alias("liability"),
+    )
+
+
+def member_lifetime_value(clean: DataFrame) -> DataFrame:
+    """Per member: purchases, spend, discount and voucher credit used, in total and per month with purchases.
+
+    Redemptions on days without a purchase by the member don't count as used
+    credit. Totals build up by day, month and member, so a busy member's rows
+    are combined before they meet.
+    """
+    purchase, redemption = C.is_type(S.PURCHASE), C.is_type(S.REDEMPTION)
+    spent = -F.least(C.voucher_amount(), F.lit(0).cast(S.MONEY))
+
+    def total(value, when=None):
+        value = value if when is None else F.when(when, value)
+        return F.coalesce(F.sum(value), F.lit(0)).cast(S.SUM_MONEY)
+
+    days = clean.groupBy("member", "date").agg(
+        F.count_if(purchase).alias("purchases"),
+        total(F.col("value"), purchase).alias("spend"),
+        total(F.col("discount"), purchase).alias("discount"),
+        total(spent, ~redemption).alias("used"),
+        total(spent, redemption).alias("redeemed"),
+    )
+    used = F.col("used") + F.when(F.col("purchases") > 0, F.col("redeemed")).otherwise(0)
+    months = days.groupBy("member", C.month_start(F.col("date")).alias("month")).agg(
+        F.sum("purchases").alias("purchases"),
+        total(F.col("spend")).alias("spend"),
+        total(F.col("discount")).alias("discount"),
+        total(used).alias("credit_used"),
+    )
+    amounts = ["spend", "discount", "credit_used"]
+    members = months.groupBy("member").agg(
+        F.sum("purchases").alias("purchases"),
+        *[total(F.col(c)).alias(c) for c in amounts],
+        F.count_if(F.col("purchases") > 0).alias("active_months"),
     )
+    active = F.when(F.col("active_months") > 0, F.col("active_months"))
+    return members.select("*", *[(F.col(c).cast("double") / active).alias(f"{c}_per_month") for c in amounts])
 
 
 def purchase_gap_quantiles(prepared: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
@@ -289,23 +346,19 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     checked = cleaning.validate(raw)
     valid = F.col("valid")
     no_return = valid & ~C.coalesce_false(C.is_type(S.RETURN))
-    early = checked.agg(
-        F.count(F.lit(1)).alias("rows_1"),
-        F.count_distinct("member").alias("members_1"),
-        F.count_if(valid).alias("rows_2"),
-        F.count_distinct(F.when(valid, F.col("member"))).alias("members_2"),
-        F.count_if(no_return).alias("rows_3"),
-        F.count_distinct(F.when(no_return, F.col("member"))).alias("members_3"),
-    )
-    stage3 = checked.filter(no_return).select(*S.CLEAN_COLUMNS)
-    kept = hot.drop_orphans_by_join(stage3)
-    prepared = C.coalesce_false(~C.is_type(S.REDEMPTION))
-    late = kept.agg(
-        F.count(F.lit(1)).alias("rows_4"),
-        F.count_distinct("member").alias("members_4"),
-        F.count_if(prepared).alias("rows_5"),
-        F.count_distinct(F.when(prepared, F.col("member"))).alias("members_5"),
-    )
+
+    def survivors(rows: DataFrame, stages: dict) -> DataFrame:
+        """Rows and known members per stage, from one row of counts per member."""
+        members = rows.groupBy("member").agg(*[F.count_if(kept).alias(f"_{n}") for n, kept in stages.items()])
+        known = F.col("member").isNotNull()
+        return members.agg(
+            *[F.coalesce(F.sum(f"_{n}"), F.lit(0)).alias(f"rows_{n}") for n in stages],
+            *[F.count_if(known & (F.col(f"_{n}") > 0)).alias(f"members_{n}") for n in stages],
+        )
+
+    early = survivors(checked, {1: F.lit(True), 2: valid, 3: no_return})
+    kept = hot.drop_orphans_by_join(checked.filter(no_return).select(*S.CLEAN_COLUMNS))
+    late = survivors(kept, {4: F.lit(True), 5: C.coalesce_false(~C.is_type(S.REDEMPTION))})
     wide = profiling.single_row([early, late])
     stages = ["raw", "valid", "no_returns", "no_orphans", "prepared"]
     return wide.select(
@@ -525,6 +578,27 @@ SELECT month, COUNT(*) FILTER (WHERE balance > 0) AS members_with_credit,
 FROM ({VOUCHER_BALANCE_MONTH_END_SQL}) GROUP BY month
 """
 
+MEMBER_LIFETIME_VALUE_SQL = """
+WITH used AS (
+  SELECT member, -SUM(value) AS used FROM ledger_clean c
+  WHERE device = 'Loyalty Voucher' AND value < 0 AND (trx_type <> 'Redemption' OR EXISTS (
+    SELECT 1 FROM ledger_clean p WHERE p.member = c.member AND p.date = c.date AND p.trx_type = 'Purchase'))
+  GROUP BY member
+),
+totals AS (
+  SELECT member, COUNT(*) FILTER (WHERE trx_type = 'Purchase') AS purchases,
+         COALESCE(SUM(value) FILTER (WHERE trx_type = 'Purchase'), 0) AS spend,
+         COALESCE(SUM(discount) FILTER (WHERE trx_type = 'Purchase'), 0) AS discount,
+         COUNT(DISTINCT date_trunc('month', date)) FILTER (WHERE trx_type = 'Purchase') AS active_months
+  FROM ledger_clean GROUP BY member
+)
+SELECT t.member, purchases, spend, discount, COALESCE(used, 0) AS credit_used, active_months,
+       CAST(spend AS DOUBLE) / NULLIF(active_months, 0) AS spend_per_month,
+       CAST(discount AS DOUBLE) / NULLIF(active_months, 0) AS discount_per_month,
+       CAST(COALESCE(used, 0) AS DOUBLE) / NULLIF(active_months, 0) AS credit_used_per_month
+FROM totals t LEFT JOIN used u ON u.member = t.member
+"""
+
 ORPHAN_REDEMPTIONS_SQL = """
 SELECT * FROM ledger_clean c WHERE c.trx_type = 'Redemption' AND NOT EXISTS (
   SELECT 1 FROM ledger_clean p WHERE p.member = c.member AND p.date = c.date AND p.trx_type = 'Purchase')

@@ -45,12 +45,11 @@ def recode_devices(raw: DataFrame) -> DataFrame:
 
 
 def pseudonymize_members(raw: DataFrame) -> DataFrame:
-    """Every raw row with its member replaced by the code of first appearance.
+    """Raw rows without exact 'Return' rows, each member replaced by the code of its first appearance.
 
-    Codes are numbered over non-Return rows, so a member seen only in returns
-    has no code and its rows carry a null member.
+    Codes are numbered over these rows, so every known member has one.
     """
-    return codes.pseudonymize(raw, codes.member_code_table(raw))
+    return codes.pseudonymize(cleaning.exclude_types(raw), codes.member_code_table(raw))
 
 
 def split_voucher_amounts(clean: DataFrame) -> DataFrame:
@@ -144,6 +143,7 @@ PSEUDONYMIZE_MEMBERS_SQL = f"""
 WITH codes AS ({codes.MEMBER_CODE_TABLE_SQL})
 SELECT r.seq, c.code AS member, r.date, r.trx_type, r.device, r.value, r.discount, r.loaded_at
 FROM ledger_raw r LEFT JOIN codes c ON c.member = r.member
+WHERE r.trx_type IS DISTINCT FROM 'Return'
 """
 
 SPLIT_VOUCHER_AMOUNTS_SQL = f"""

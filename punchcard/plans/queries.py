@@ -119,7 +119,7 @@ def voucher_balance_month_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voucher_liability_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.voucher_liability_by_month(voucher_balance_month_end(spark, folder))
+    return reports.voucher_liability_by_month(_clean(spark, folder))
 
 
 # Clean-ledger profiles -----------------------------------------------------------
@@ -169,6 +169,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.cohort_retention(_clean(spark, folder))
 
 
+def member_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.member_lifetime_value(_clean(spark, folder))
+
+
 def member_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.member_day_summary(_clean(spark, folder))
 
@@ -214,7 +218,7 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    return profiling.value_counts({"raw": raw, "clean": codes.clean_ledger(raw)})
+    return profiling.value_counts({"raw": raw, "clean": cleaning.recode_devices(cleaning.exclude_types(raw))})
 
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,13 +372,13 @@ def member_segments(spark: SparkSession, folder: str) -> DataFrame:
 def redemption_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     from punchcard.operators import models
 
-    return models.redemption_propensity(ledger_features(spark, folder))
+    return models.redemption_propensity(_clean(spark, folder))
 
 
 def next_purchase_gap_model(spark: SparkSession, folder: str) -> DataFrame:
     from punchcard.operators import models
 
-    return models.next_purchase_gap(ledger_features(spark, folder))
+    return models.next_purchase_gap(_clean(spark, folder))
 
 
 # Single steps of the cleaning and feature jobs ---------------------------------------

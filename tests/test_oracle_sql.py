@@ -52,6 +52,7 @@ CASES = {
     "top_members_by_spend": (Q.top_members_by_spend, profiling.TOP_MEMBERS_BY_SPEND_SQL),
     "first_activation_to_purchase": (Q.first_activation_to_purchase, profiling.FIRST_ACTIVATION_TO_PURCHASE_SQL),
     "cohort_retention": (Q.cohort_retention, profiling.COHORT_RETENTION_SQL),
+    "member_lifetime_value": (Q.member_lifetime_value, reports.MEMBER_LIFETIME_VALUE_SQL),
     "member_day_summary": (Q.member_day_summary, profiling.MEMBER_DAY_SUMMARY_SQL),
     "redemption_after_activation": (Q.redemption_after_activation, credit_spend.REDEMPTION_AFTER_ACTIVATION_SQL),
     "voucher_credit_age": (Q.voucher_credit_age, credit_spend.VOUCHER_CREDIT_AGE_SQL),
