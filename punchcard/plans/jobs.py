@@ -180,6 +180,18 @@ def run_extend_codes_job(spark: SparkSession, codes_path: str, changes_path: str
     stored.write.mode("append").parquet(codes_path)
 
 
+# Jobs that take only paths: their function and the options that name its paths, in order.
+PATH_JOBS = {
+    "validate": (run_validation_job, ["raw", "valid", "quarantine"]),
+    "prepare": (run_raw_to_prepared, ["raw", "quarantine", "clean", "prepared"]),
+    "merge-changes": (run_merge_changes_job, ["raw", "changes"]),
+    "refresh-after-changes": (run_refresh_after_changes, ["raw", "changes", "quarantine", "clean", "prepared"]),
+    "apply-corrections": (run_apply_corrections_job, ["clean", "corrections", "output", "quarantine"]),
+    "refresh-after-corrections": (run_refresh_after_corrections, ["prepared", "clean", "corrections"]),
+    "extend-codes": (run_extend_codes_job, ["codes", "changes"]),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="punchcard-jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
@@ -192,6 +204,10 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--input", required=True)
     clean.add_argument("--output", required=True)
     clean.add_argument("--codes")
+    for name, (job, paths) in PATH_JOBS.items():
+        command = sub.add_parser(name, help=job.__doc__.splitlines()[0])
+        for path in paths:
+            command.add_argument(f"--{path}", required=True)
     args = parser.parse_args(argv)
     spark = build_session()
     checkpoint_root(spark)
@@ -199,6 +215,9 @@ def main(argv: list[str] | None = None) -> None:
         run_feature_job(spark, args.input, args.output, args.threshold, args.top_up)
     elif args.job == "clean":
         run_clean_job(spark, args.input, args.output, args.codes)
+    else:
+        job, paths = PATH_JOBS[args.job]
+        job(spark, *[getattr(args, path) for path in paths])
 
 
 if __name__ == "__main__":

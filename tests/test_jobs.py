@@ -138,3 +138,12 @@ def test_extend_codes_job_appends_only_new_members(spark, sf001, scratch):
     assert_same_rows(after.toPandas(), Q.extend_member_codes(spark, sf001).toPandas(), "extended")
     kept = after.toPandas().merge(before, on="member", suffixes=("", "_old"))
     assert (kept["code"] == kept["code_old"]).all()
+
+
+def test_validation_runs_from_the_command_line(spark, sf001, scratch):
+    raw = table_path(sf001, "ledger_raw")
+    valid, quarantine = (os.path.join(scratch, n) for n in ("valid", "quarantine"))
+    jobs.main(["validate", "--raw", raw, "--valid", valid, "--quarantine", quarantine])
+    kept, refused = spark.read.parquet(valid), spark.read.parquet(quarantine)
+    assert kept.count() + refused.count() == read_raw(spark, raw).count()
+    assert kept.count() > 0 and refused.filter("reason IS NULL").count() == 0
