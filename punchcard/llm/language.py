@@ -246,6 +246,24 @@ def language_model(labelled: DataFrame) -> ByteNetwork | None:
     return train([r.head.encode()[:SEGMENT_BYTES] for r in drawn], [r.lang for r in drawn]) if drawn else None
 
 
+def text_languages(texts: pa.Array, network: ByteNetwork | None, reader: SegmentReader | None) -> tuple[np.ndarray, np.ndarray]:
+    """Best language of every text and its mean probability; UNKNOWN and 0 for texts without a letter."""
+    texts = texts.fill_null("")
+    readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if reader and readable.any():
+        offsets, data = text_buffers(texts)
+        sums = np.zeros((len(texts), len(network.languages)))
+        owner, starts, lengths = segments(offsets)
+        for at in range(0, len(owner), SEGMENTS_AT_ONCE):
+            some = slice(at, at + SEGMENTS_AT_ONCE)
+            steps = segment_steps(data, starts[some], lengths[some])
+            np.add.at(sums, owner[some], reader.label_sums(steps, lengths[some]))
+        languages[readable] = np.array(network.languages, object)[sums[readable].argmax(axis=1)]
+        scores[readable] = np.minimum(1, sums[readable].max(axis=1) / np.diff(offsets)[readable])
+    return languages, scores
+
+
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """Predict each document's language from its whole text alone.
 
@@ -259,19 +277,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SegmentReader(network) if network else None
         for batch in batches:
-            texts = batch.column(1).fill_null("")
-            readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            if reader and readable.any():
-                offsets, data = text_buffers(texts)
-                sums = np.zeros((len(texts), len(network.languages)))
-                owner, starts, lengths = segments(offsets)
-                for at in range(0, len(owner), SEGMENTS_AT_ONCE):
-                    some = slice(at, at + SEGMENTS_AT_ONCE)
-                    steps = segment_steps(data, starts[some], lengths[some])
-                    np.add.at(sums, owner[some], reader.label_sums(steps, lengths[some]))
-                languages[readable] = np.array(network.languages, object)[sums[readable].argmax(axis=1)]
-                scores[readable] = np.minimum(1, sums[readable].max(axis=1) / np.diff(offsets)[readable])
+            languages, scores = text_languages(batch.column(1), network, reader)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
             )
@@ -288,11 +294,19 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     """The input rows in which one language prevails, with all their columns.
 
     Rows go whose text has no letter or whose best language has a mean
-    probability below LEAST_SCORE. The model is trained on the rows' own labels.
+    probability below LEAST_SCORE. Each row is judged by its own text, whatever
+    its doc_id. The model is trained on the rows' own labels.
     """
-    found = identify_languages(docs, language_model(docs))
-    rejected = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select("doc_id").distinct()
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected.doc_id), "left_anti")
+    network = language_model(docs)
+
+    @F.arrow_udf("boolean")
+    def prevails(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = SegmentReader(network) if network else None
+        for texts in batches:
+            languages, scores = text_languages(texts, network, reader)
+            yield pa.array((languages != UNKNOWN) & (scores >= LEAST_SCORE))
+
+    return docs.filter(prevails("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

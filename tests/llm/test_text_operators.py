@@ -22,6 +22,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {(r.lang_pred, r.score) for r in language.identify_languages(odd, None).collect()} == {("und", 0.0)}
 
 
+def test_rows_without_an_id_are_kept_or_dropped_by_their_own_text(spark):
+    rows = [(None, "The cat sat on the mat", "en"), (None, "123 %", "en"), (None, None, "en"), (4, "A dog ran home", "en"), (4, "...", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.with_known_language(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[3]}
+
+
 def test_items_are_found_with_a_quarter_of_their_words_replaced(spark):
     rng = random.Random(2)
     item = [f"b{n}" for n in range(16)]
