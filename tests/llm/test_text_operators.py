@@ -81,6 +81,28 @@ def test_encoded_keys_are_confirmed_by_their_structure():
     assert [k for k, *_ in secret_scan.secrets("API_key = 'abc123' token=ab AKIA" + "A" * 16)] == ["assign", "access"]
 
 
+def test_wrapped_keys_are_found_whole():
+    # Made up for the test: the right nesting around meaningless numbers.
+    def field(data):
+        return len(data).to_bytes(4) + data
+
+    numbers = random.Random(3).randbytes(600)
+    rsa = b"\x30\x82\x02\x5f\x02\x01\x00\x02\x82\x02\x58" + numbers
+    curve = b"\x30\x77\x02\x01\x01\x04\x20" + numbers[:32] + b"\xa0\x0a\x06\x08" + numbers[:8] + b"\xa1\x44\x03\x42" + numbers[:66]
+    public = field(b"ssh-ed25519") + field(numbers[:32])
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(public) + field(numbers[:136])
+    for key, kind in ((rsa, "der_key"), (curve, "der_key"), (openssh, "ssh_key"), (public, "ssh_key")):
+        encoded = base64.b64encode(key).decode()
+        for letters, width in ((encoded, 64), (encoded, 76), (encoded, 5000), (key.hex(), 64), (key.hex().upper(), 60), (key.hex().upper(), 5000)):
+            for feed in ("\n", "\r\n", "\n    "):
+                block = feed.join(letters[k : k + width] for k in range(0, len(letters), width))
+                for before, after in (("-----BEGIN KEY-----" + feed, feed + "-----END KEY-----"), ("MAIN" + feed, feed + "then more"), ("", feed + "after it"), ("é: '", "'")):
+                    found = [s for s in secret_scan.secrets(before + block + after) if s[0].endswith("_key")]
+                    assert found == [(kind, len(before), len(before + block))], (kind, width, before)
+    cut = base64.b64encode(rsa).decode()[:-64]
+    assert secret_scan.secrets("\n".join(cut[k : k + 64] for k in range(0, len(cut), 64))) == []
+
+
 def test_turns_read_back_as_written():
     # Made-up turns full of the template's own control strings.
     rng = random.Random(1)
