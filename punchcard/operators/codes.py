@@ -37,15 +37,15 @@ def rank_by_key(
     and the bucket offsets (at most ``max_buckets`` rows) are broadcast back.
     """
     shares = [k / max_buckets for k in range(1, max_buckets)]
-    keyed = df.withColumn("_key", F.col(key).cast("double"))
-    cuts = keyed.approxQuantile("_key", shares, 1 / (4 * max_buckets))
+    keyed = df.withColumn("_rank_key", F.col(key).cast("double"))
+    cuts = keyed.approxQuantile("_rank_key", shares, 1 / (4 * max_buckets))
     if not cuts:
         return df.withColumns(
             {"ordinal": F.lit(None).cast("bigint"), "rank_total": F.lit(0).cast("bigint")}
         )
     order = [key] + ([tie] if tie else [])
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(keyed).drop("_key")
+    bucketed = Bucketizer(splits=splits, inputCol="_rank_key", outputCol="_bucket").transform(keyed).drop("_rank_key")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most max_buckets rows: this single-partition running total stays small.
     in_order = Window.orderBy("_bucket")

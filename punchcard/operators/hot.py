@@ -246,3 +246,46 @@ def _chunked_running(x: DataFrame, sums: dict, chunk_rows: int) -> DataFrame:
     )
     joined = local.join(offsets, CHUNK_KEY)
     return joined.withColumns({name: F.col(f"_o_{name}") + F.col(f"_l_{name}") for name in sums})
+
+
+def member_totals_before(
+    ledger: DataFrame, sums: dict, peaks: dict, heavy: DataFrame | None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """``ledger`` with the sum or greatest value of expressions over each row's earlier rows, in member order.
+
+    ``sums`` and ``peaks`` name the expressions; without earlier rows a sum is
+    0 and a peak null. ``heavy`` are the members to take chunk by chunk (see
+    :func:`hot_members`): a chunk's rows see their own chunk, and the totals of
+    the chunks before it.
+    """
+    cols = ledger.columns
+    x = ledger.withColumns({f"_v_{name}": expr for name, expr in (sums | peaks).items()})
+    if heavy is None:
+        return _plain_before(x, sums, peaks).select(*cols, *sums, *peaks)
+    normal = _plain_before(x.join(heavy, "member", "left_anti"), sums, peaks)
+    crowded = _chunked_before(x.join(heavy, "member", "left_semi"), sums, peaks, chunk_rows)
+    return normal.select(*cols, *sums, *peaks).unionByName(crowded.select(*cols, *sums, *peaks))
+
+
+def _totals(sums: dict, peaks: dict, source: str, over) -> dict:
+    found = {name: F.coalesce(F.sum(f"{source}{name}").over(over), F.lit(0)) for name in sums}
+    return found | {name: F.max(f"{source}{name}").over(over) for name in peaks}
+
+
+def _plain_before(x: DataFrame, sums: dict, peaks: dict) -> DataFrame:
+    return x.withColumns(_totals(sums, peaks, "_v_", C.member_window().rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _chunked_before(x: DataFrame, sums: dict, peaks: dict, chunk_rows: int) -> DataFrame:
+    x = with_chunks(x, chunk_rows)
+    inside = Window.partitionBy(*CHUNK_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = x.withColumns({f"_l_{name}": total for name, total in _totals(sums, peaks, "_v_", inside).items()})
+    chunks = local.groupBy(*CHUNK_KEY).agg(
+        *[F.sum(f"_v_{name}").alias(f"_c_{name}") for name in sums], *[F.max(f"_v_{name}").alias(f"_c_{name}") for name in peaks]
+    )
+    across = Window.partitionBy("member").orderBy("date", "trx_type", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = _totals(sums, peaks, "_c_", across)
+    offsets = chunks.select(*CHUNK_KEY, *[total.alias(f"_o_{name}") for name, total in before.items()])
+    joined = local.join(offsets, CHUNK_KEY)
+    added = {name: F.col(f"_o_{name}") + F.col(f"_l_{name}") for name in sums}
+    return joined.withColumns(added | {name: F.greatest(f"_o_{name}", f"_l_{name}") for name in peaks})

@@ -15,6 +15,7 @@ Usage::
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import time
 from collections.abc import Callable
 
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard import schema as S
-from punchcard.operators import changes, cleaning, codes, corrections, features
-from punchcard.plans import pipelines
+from punchcard.operators import changes, cleaning, codes, corrections, features, history, purchases
+from punchcard.plans import nightly, pipelines
 from punchcard.session import build_session, checkpoint_root
 from punchcard.sources import (
     read_changes,
@@ -180,6 +181,22 @@ def run_extend_codes_job(spark: SparkSession, codes_path: str, changes_path: str
     stored.write.mode("append").parquet(codes_path)
 
 
+def run_history_job(spark: SparkSession, raw_path: str, changes_path: str, output_path: str) -> None:
+    """Write every version of every raw row with the time it was in force."""
+    write_table(history.row_history(read_raw(spark, raw_path), read_changes(spark, changes_path)), output_path)
+
+
+def run_purchase_history_job(spark: SparkSession, clean_path: str, output_path: str) -> None:
+    """Write each purchase with what was known at it and what followed."""
+    write_table(purchases.purchase_history_features(read_clean(spark, clean_path)), output_path)
+
+
+def run_forecast_job(spark: SparkSession, clean_path: str, output_path: str, error_path: str) -> None:
+    """Write members' expected purchases, and the backtest's error beside that of the mean."""
+    write_table(purchases.member_purchase_forecast(read_clean(spark, clean_path)), output_path)
+    write_table(purchases.forecast_error(spark.read.parquet(output_path)), error_path)
+
+
 # Jobs that take only paths: their function and the options that name its paths, in order.
 PATH_JOBS = {
     "validate": (run_validation_job, ["raw", "valid", "quarantine"]),
@@ -189,6 +206,9 @@ PATH_JOBS = {
     "apply-corrections": (run_apply_corrections_job, ["clean", "corrections", "output", "quarantine"]),
     "refresh-after-corrections": (run_refresh_after_corrections, ["prepared", "clean", "corrections"]),
     "extend-codes": (run_extend_codes_job, ["codes", "changes"]),
+    "history": (run_history_job, ["raw", "changes", "output"]),
+    "purchase-history": (run_purchase_history_job, ["clean", "output"]),
+    "forecast": (run_forecast_job, ["clean", "output", "error"]),
 }
 
 
@@ -204,6 +224,10 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--input", required=True)
     clean.add_argument("--output", required=True)
     clean.add_argument("--codes")
+    nights = sub.add_parser("nightly", help="change feed to prepared ledger, with a log of every step")
+    for field in dataclasses.fields(nightly.LedgerPaths):
+        nights.add_argument(f"--{field.name}", required=True)
+    nights.add_argument("--threshold", default=S.DEFAULT_THRESHOLD)
     for name, (job, paths) in PATH_JOBS.items():
         command = sub.add_parser(name, help=job.__doc__.splitlines()[0])
         for path in paths:
@@ -215,6 +239,9 @@ def main(argv: list[str] | None = None) -> None:
         run_feature_job(spark, args.input, args.output, args.threshold, args.top_up)
     elif args.job == "clean":
         run_clean_job(spark, args.input, args.output, args.codes)
+    elif args.job == "nightly":
+        paths = nightly.LedgerPaths(*[getattr(args, field.name) for field in dataclasses.fields(nightly.LedgerPaths)])
+        nightly.run_log(spark, paths.log, nightly.run_nightly(spark, paths, args.threshold)).orderBy("step_no").show()
     else:
         job, paths = PATH_JOBS[args.job]
         job(spark, *[getattr(args, path) for path in paths])

@@ -19,11 +19,14 @@ from punchcard.operators import (
     corrections,
     credit_spend,
     features,
+    history,
     profiling,
+    purchases,
     reports,
     steps,
     vouchers,
 )
+from punchcard.plans import nightly
 from punchcard.session import scratch_path
 from punchcard.sources import read_changes, read_clean, read_corrections, read_raw, table_path, write_table
 
@@ -445,3 +448,37 @@ def purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def voucher_flags(spark: SparkSession, folder: str) -> DataFrame:
     return steps.voucher_flags(_clean(spark, folder))
+
+
+# History, purchases and the nightly run ------------------------------------------------
+
+
+def ledger_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history written as a table under the checkpoint folder, read back."""
+    path = scratch_path(spark, "row-history")
+    write_table(history.row_history(_raw(spark, folder), _changes(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def purchase_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.purchase_history_features(_clean(spark, folder))
+
+
+def member_purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.member_purchase_forecast(_clean(spark, folder))
+
+
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.repurchase_curve(_clean(spark, folder), ledger_features(spark, folder))
+
+
+def member_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.member_rfm_scores(_clean(spark, folder))
+
+
+def nightly_ledger_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One run from the folder's raw ledger and changes to new tables under the checkpoint folder; returns its log."""
+    out = scratch_path(spark, "nightly")
+    made = [f"{out}/{name}" for name in ("merged", "quarantine", "clean", "prepared", "log")]
+    paths = nightly.LedgerPaths(table_path(folder, "ledger_raw"), table_path(folder, "ledger_changes"), *made)
+    return nightly.run_log(spark, paths.log, nightly.run_nightly(spark, paths))

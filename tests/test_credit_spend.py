@@ -63,7 +63,7 @@ def test_credit_age_bands_add_up_to_month_end_balances(spark, sf001):
     clean = read_clean(spark, table_path(sf001, "ledger_clean"))
     aged = credit_spend.voucher_credit_age(clean).groupBy("month").sum("outstanding").collect()
     by_age = {r["month"]: float(r["sum(outstanding)"]) for r in aged}
-    liability = reports.voucher_liability_by_month(reports.month_end_balances(clean)).collect()
+    liability = reports.voucher_liability_by_month(clean).collect()
     expected = {r["month"]: float(r["liability"]) for r in liability if r["liability"] != 0}
     assert by_age == expected
 

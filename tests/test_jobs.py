@@ -12,7 +12,7 @@ from frames import assert_same_rows
 from punchcard import schema as S
 from punchcard.plans import jobs
 from punchcard.plans import queries as Q
-from punchcard.sources import MissingColumnsError, read_raw, table_complete, table_path
+from punchcard.sources import MissingColumnsError, read_changes, read_raw, table_complete, table_path
 
 
 def _copy_table(spark, src, dst):
@@ -147,3 +147,17 @@ def test_validation_runs_from_the_command_line(spark, sf001, scratch):
     kept, refused = spark.read.parquet(valid), spark.read.parquet(quarantine)
     assert kept.count() + refused.count() == read_raw(spark, raw).count()
     assert kept.count() > 0 and refused.filter("reason IS NULL").count() == 0
+
+
+def test_extend_codes_job_gives_new_members_of_a_feed_the_next_codes(spark, sf001, scratch):
+    stored, clean, feed = (os.path.join(scratch, n) for n in ("codes", "clean", "feed"))
+    jobs.run_clean_job(spark, table_path(sf001, "ledger_raw"), clean, stored)
+    known = spark.read.parquet(stored).count()
+    # Made up for the test: the feed's first upserts belong to cards never seen before.
+    upserts = read_changes(spark, table_path(sf001, "ledger_changes")).filter("op = 'upsert' AND trx_type = 'Purchase'")
+    upserts.orderBy("loaded_at", "change_id").limit(3).withColumn("member", -F.col("change_id")).write.parquet(feed)
+    for _ in range(2):
+        jobs.run_extend_codes_job(spark, stored, feed)
+    added = spark.read.parquet(stored).filter("member < 0")
+    assert sorted(r.ordinal for r in added.collect()) == [known + k for k in range(1, added.count() + 1)]
+    assert 0 < added.count() <= 3 and spark.read.parquet(stored).count() == known + added.count()

@@ -17,7 +17,9 @@ from punchcard.operators import (
     credit_spend,
     features,
     flags,
+    history,
     profiling,
+    purchases,
     reports,
     steps,
 )
@@ -101,6 +103,10 @@ CASES = {
     "heavy_hitter_members": (Q.heavy_hitter_members, approx.HEAVY_HITTER_MEMBERS_SQL),
     "purchase_device_flag": (Q.purchase_device_flag, flags.PURCHASE_DEVICE_FLAG_SQL),
     "return_flag": (Q.return_flag, flags.RETURN_FLAG_SQL),
+    "ledger_row_history": (Q.ledger_row_history, history.LEDGER_ROW_HISTORY_SQL),
+    "purchase_history_features": (Q.purchase_history_features, purchases.PURCHASE_HISTORY_FEATURES_SQL),
+    "repurchase_curve": (Q.repurchase_curve, purchases.REPURCHASE_CURVE_SQL),
+    "member_rfm_scores": (Q.member_rfm_scores, purchases.MEMBER_RFM_SCORES_SQL),
 }
 
 TABLES = ("ledger_raw", "ledger_clean", "ledger_changes", "ledger_corrections")
