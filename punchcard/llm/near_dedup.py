@@ -26,6 +26,8 @@ SIMILARITY_PERCENT = 75
 # 32 bands of 4 positions: two sets of similarity 0.75 share no band once in 200,000 times.
 BANDS = 32
 BAND_ROWS = 4
+# Documents of a bucket with which those of its other components are compared before all that are left.
+PIVOTS = 6
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -155,15 +157,40 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def open_members(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries (band, doc_id, component) of the buckets that hold more than one component."""
+    members = shared.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return members.join(mixed, "band", "left_semi")
+
+
+def pivot_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each entry's document with ``PIVOTS`` hashed choices from its bucket, if they are of another component.
+
+    A large component is chosen most often. A document outside it that has any
+    share of similar ones there soon meets one of them in one of its buckets.
+    """
+    chosen = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), F.col("doc_id").alias("pivot"), F.col("component").alias("other"))) for k in range(PIVOTS)]
+    pivots = members.groupBy("band").agg(F.array_distinct(F.transform(F.array(*chosen), lambda c: F.struct(c["pivot"], c["other"]))).alias("pivots"))
+    return (
+        members.join(pivots, "band")
+        .select("doc_id", F.explode(F.filter("pivots", lambda c: c["other"] != F.col("component"))).alias("c"))
+        .select(F.greatest("doc_id", "c.pivot").alias("a"), F.least("doc_id", "c.pivot").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that join all documents of one near-duplicate component.
 
     Documents with one and the same shingle set are linked to the smallest of
     them, and only that one is compared further. In each band's bucket every
     document is first compared with the smallest one. Where a bucket then still
-    holds different components, its documents are compared across components by
-    their rarest shingles. So no link between components is lost, and a large
-    group's copies are never paired with each other.
+    holds different components, its documents are compared with a few chosen
+    ones of other components, which joins nearly all that belong together; the
+    few left are compared across components by their rarest shingles. So no
+    link between components is lost, and a large group's copies are never
+    paired with each other.
     """
     filled = signatures.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
@@ -175,14 +202,12 @@ def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     shared = stored(entries.join(buckets.select("band", "pivot"), "band"), "buckets")
     sets = shingle_sets(docs, shared.select("doc_id"))
     pairs = shared.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(verified(pairs, sets), "links")
+    stars = connected_components(stored(verified(pairs, sets), "links"))  # all that the links say, in one link a document
 
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    stars = groups.toDF("a", "b")  # all that the links say, in one link a document
-    members = shared.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_members = members.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
-    return copies.union(stars).union(verified(rare_shingle_pairs(open_members, sets), sets))
+    members = stored(open_members(shared, stars.withColumnRenamed("node", "doc_id")), "open-buckets")
+    stars = connected_components(stars.union(stored(verified(pivot_pairs(members), sets), "links")))
+    left = open_members(members.select("band", "doc_id"), stars.withColumnRenamed("node", "doc_id")).select("doc_id", "component").distinct()
+    return copies.union(stars.toDF("a", "b")).union(verified(rare_shingle_pairs(left, sets), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
