@@ -174,6 +174,15 @@ def matching_ids(texts: list[str], a: ByteVocabulary, b: PieceVocabulary) -> lis
     return kept
 
 
+@lru_cache(maxsize=4)
+def written_numbers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Decimal digits of all numbers of so many bits, right-aligned before a free place, and which places are used."""
+    numbers = np.arange(1 << bits)[:, None]
+    powers = 10 ** np.arange(len(str(numbers[-1, 0])) - 1, -1, -1)
+    digits = np.pad(numbers // powers % 10 + ord("0"), ((0, 0), (0, 1))).astype(np.uint8)
+    return digits, np.pad((numbers >= powers) | (powers == 1), ((0, 0), (0, 1)), constant_values=True)
+
+
 def written_groups(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, texts: np.ndarray) -> pa.Array:
     """``a1,a2|b1;a3|b2`` for each text, whose first groups and the end are ``texts``."""
     groups = np.arange(texts[-1] + 1)
@@ -187,11 +196,9 @@ def written_groups(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, gr
     after[ends] = ord(";")
     after[ends - np.diff(first_b)] = ord("|")
     last = ends[texts[1:][np.diff(texts) > 0] - 1]
-    width = len(str(ids.max(initial=0)))
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1) % 10 + ord("0")
-    text = np.concatenate([digits.astype(np.uint8), after[:, None]], axis=1)
-    shown = np.ones(text.shape, bool)
-    shown[:, : width - 1] = ids[:, None] >= 10 ** np.arange(width - 1, 0, -1)
+    digits, used = written_numbers(int(ids.max(initial=0)).bit_length())
+    text, shown = digits[ids], used[ids]
+    text[:, -1] = after
     shown[last, -1] = False
     sizes = bounds_of(shown.sum(axis=1))
     bounds = sizes[(first_a + first_b)[texts]]

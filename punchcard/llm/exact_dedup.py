@@ -87,8 +87,8 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
         return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_keep_id")
 
     kept = text_groups(docs).select(key("keep_id"), F.col("text_sha256").alias("_keep_sha"))
-    marked = docs.select("*", key("doc_id"), F.sha2(normal_text(F.col("text")), 256).alias("_keep_sha"))
-    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), key("doc_id"), F.sha2(normal_text(F.col("text")), 256).alias("_keep_sha"))
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

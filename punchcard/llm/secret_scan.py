@@ -208,7 +208,7 @@ def is_token_header(data: bytes) -> bool:
     """Whether bytes are the JSON header of a signed token."""
     try:
         header = json.loads(data)
-    except ValueError:
+    except (ValueError, RecursionError):  # the latter by brackets nested thousands deep
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

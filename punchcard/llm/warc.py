@@ -259,10 +259,12 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
     )
     # A revisit holds no payload; its size and digest are those of the record that it refers to.
+    # Other records are looked up by their own name, which spreads them over all tasks.
     originals = records.filter("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.struct("payload_bytes", "payload_digest").alias("original")
+        F.col("record_id").alias("holder"), F.struct("payload_bytes", "payload_digest").alias("original")
     )
-    found = records.join(originals.dropDuplicates(["refers_to"]), "refers_to", "left")
+    held = records.withColumn("holder", F.coalesce("refers_to", "record_id"))
+    found = held.join(originals.dropDuplicates(["holder"]), "holder", "left")
     return found.select(
         "page_id",
         F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),

@@ -28,6 +28,8 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {2, 4, None} and kept.count() == 3
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
+    clashing = docs.withColumnsRenamed({"keep_id": "_keep_id"})
+    assert exact_dedup.without_exact_duplicates(clashing).columns == clashing.columns
 
 
 def _components(sets):

@@ -39,11 +39,30 @@ def test_items_are_found_with_a_quarter_of_their_words_replaced(spark):
         for k in rng.sample(range(16), 4):
             words[k] = "other"
         rows.append((i, "Before, " + " ".join(words).upper() + ". after", ""))
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "not there")], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r.similarity) for r in decontaminate.contaminated_documents(spark.createDataFrame(rows, TEXTS), benchmark).collect()}
     assert found == {2: (7, 1.0)} | {i: (7, 0.75) for i in range(10, 40)}
 
 
+def test_items_are_found_with_words_inserted_or_left_out_and_short_ones_word_for_word(spark):
+    item = [f"b{n}" for n in range(20)]
+    other = [f"o{n}" for n in range(50)]
+    texts = {1: other + item[:10] + ["more"] + item[10:] + other, 2: other + item[:9] + item[10:], 3: item[:10] + other + item[10:]}
+    texts |= {4: [*other, "Five,", "words", "make", "this", "item!"], 5: ["five", "words", "make", "an", "item"], 6: ["one", "solo."], 7: other * 300}
+    texts |= {10 + k: other[:k] + item[:k] + ["x", "y"][: 2 if 7 < k < 13 else 1] + item[k:] for k in range(3, 18)}
+    rows = [(i, " ".join(t), "x") for i, t in texts.items()] + [(None, "solo", "x"), (None, "clean", "x"), (None, None, "x"), (None, " ".join(item), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_a string")
+    items = [(1, " ".join(item)), (2, "five words make this item"), (3, "Solo"), (4, "..."), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (4, 2), (6, 3), (None, 3), (None, 1)} | {(10 + k, 1) for k in range(3, 18)}
+    kept = decontaminate.without_benchmark_items(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((r for r in rows if r[0] in (3, 5, 7) or r[1] in ("clean", None)), key=str)
+    for a, b in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
+        assert decontaminate.contaminated_documents(a, b).count() == 0
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     texts = [None, "", "It's ÉTÉ, 42nd—<|endoftext|> a''s", "one two three " * 40, "same", "same"]
@@ -78,6 +97,8 @@ def test_encoded_keys_are_confirmed_by_their_structure():
     for secret, kind in cases.items():
         assert (kind, 3, 3 + len(secret)) in secret_scan.secrets(f"é: {secret}")
     assert secret_scan.secrets(noise) == []
+    nested = base64.urlsafe_b64encode(b'{"alg":' + b"[" * 200_000).decode().rstrip("=")
+    assert [k for k, *_ in secret_scan.secrets(f"{nested}.e30.c2ln") if k == "signed_token"] == []
     assert [k for k, *_ in secret_scan.secrets("API_key = 'abc123' token=ab AKIA" + "A" * 16)] == ["assign", "access"]
 
 
