@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punchcard.operators import (
+    activity,
     approx,
     changes,
     cleaning,
@@ -482,3 +483,27 @@ def nightly_ledger_run(spark: SparkSession, folder: str) -> DataFrame:
     made = [f"{out}/{name}" for name in ("merged", "quarantine", "clean", "prepared", "log")]
     paths = nightly.LedgerPaths(table_path(folder, "ledger_raw"), table_path(folder, "ledger_changes"), *made)
     return nightly.run_log(spark, paths.log, nightly.run_nightly(spark, paths))
+
+
+# Activity over time --------------------------------------------------------------------
+
+
+def rolling_member_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_member_spend(_clean(spark, folder))
+
+
+def shopping_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.shopping_spells(activity.member_days(activity.valid_purchases(_raw(spark, folder))))
+
+
+def streaming_shopping_spells(spark: SparkSession, folder: str) -> DataFrame:
+    from punchcard.streaming import spell_stream
+
+    return spell_stream.current_spells(spark, spell_stream.spell_stream(spark, table_path(folder, "ledger_raw")))
+
+
+def ledger_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals at every level, from partial totals stored under the checkpoint folder."""
+    path = scratch_path(spark, "partial-totals")
+    activity.add_partial_totals(_raw(spark, folder), path, "0")
+    return activity.ledger_subtotals(spark, path)

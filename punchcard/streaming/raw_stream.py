@@ -63,6 +63,9 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
+FINAL_SCHEMA = T.StructType([f for f in PARTIAL_SCHEMA.fields if f.name != "max_loaded_at"])
+
+
 def daily_totals_stream(
     spark: SparkSession,
     source: str,
@@ -75,8 +78,9 @@ def daily_totals_stream(
     A valid row counts when it loads before midnight starting ``date +
     lateness_days + 1``; later rows are counted as dropped. Each micro-batch
     writes its partial totals (one row per day and type, bounded by the
-    calendar); a day's totals are final, and listed by :func:`final_days`,
-    once the stream's load time passes that day's limit.
+    calendar). Once the stream's load time passes a day's limit, the batch also
+    writes that day's final totals, which no later batch writes again; see
+    :func:`final_days`.
     """
     out = common.job_folder(spark, "daily-totals", out)
     rows = common.stream_source(spark, source, S.RAW_SCHEMA, files_per_batch).dropDuplicates(["seq"])
@@ -92,6 +96,10 @@ def daily_totals_stream(
             F.max("loaded_at").alias("max_loaded_at"),
         )
         common.write_batch(partial, f"{out}/partials", batch_id)
+        # A batch that is tried again writes the days it wrote before, not those of other batches.
+        written = common.read_batches(spark, f"{out}/final", FINAL_SCHEMA).filter(F.col("batch_id") < batch_id)
+        passed = passed_days(spark, out, lateness_days)
+        common.write_batch(passed.join(written.select("date").distinct(), "date", "left_anti"), f"{out}/final", batch_id)
 
     common.run_to_completion(valid.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
     return out
@@ -111,7 +119,7 @@ def daily_totals(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def final_days(spark: SparkSession, out: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def passed_days(spark: SparkSession, out: str, lateness_days: int) -> DataFrame:
     """Totals of the days whose lateness limit the stream's load time has passed."""
     partials = common.read_batches(spark, f"{out}/partials", PARTIAL_SCHEMA)
     horizon = partials.agg(F.max("max_loaded_at").alias("h")).first()["h"]
@@ -121,6 +129,11 @@ def final_days(spark: SparkSession, out: str, lateness_days: int = LATENESS_DAYS
     return daily_totals(spark, out).filter(limit <= F.lit(horizon))
 
 
+def final_days(spark: SparkSession, out: str) -> DataFrame:
+    """Final totals, each day written once, by the batch in which its limit had passed."""
+    return common.read_batches(spark, f"{out}/final", FINAL_SCHEMA)
+
+
 # Reference SQL (DuckDB dialect) over the view ledger_raw: what the streams
 # hold once every row has arrived.
 _VALID_RAW = """

@@ -9,6 +9,7 @@ import pytest
 
 from frames import assert_same_rows
 from punchcard.operators import (
+    activity,
     approx,
     changes,
     cleaning,
@@ -103,6 +104,8 @@ CASES = {
     "heavy_hitter_members": (Q.heavy_hitter_members, approx.HEAVY_HITTER_MEMBERS_SQL),
     "purchase_device_flag": (Q.purchase_device_flag, flags.PURCHASE_DEVICE_FLAG_SQL),
     "return_flag": (Q.return_flag, flags.RETURN_FLAG_SQL),
+    "rolling_member_spend": (Q.rolling_member_spend, activity.ROLLING_MEMBER_SPEND_SQL),
+    "shopping_spells": (Q.shopping_spells, activity.SHOPPING_SPELLS_SQL),
     "ledger_row_history": (Q.ledger_row_history, history.LEDGER_ROW_HISTORY_SQL),
     "purchase_history_features": (Q.purchase_history_features, purchases.PURCHASE_HISTORY_FEATURES_SQL),
     "repurchase_curve": (Q.repurchase_curve, purchases.REPURCHASE_CURVE_SQL),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from punchcard.plans import queries as Q
 from punchcard.sources import read_changes, read_clean, read_raw, table_path
-from punchcard.streaming import ledger_stream, raw_stream
+from punchcard.streaming import ledger_stream, raw_stream, spell_stream
 
 
 def _land(df, order_col, landing, parts=4):
@@ -70,8 +70,35 @@ def test_daily_totals_over_batches(spark, sf001, raw_landing, scratch):
     raw_stream.daily_totals_stream(spark, raw_landing, out, files_per_batch=1)
     want = _duck(sf001).execute(raw_stream.STREAMING_DAILY_TOTALS_SQL).df()
     assert_same_rows(raw_stream.daily_totals(spark, out).toPandas(), want, "totals")
+
+
+def test_each_day_is_written_once_when_its_limit_has_passed(spark, sf001, raw_landing, scratch):
+    out, staging = os.path.join(scratch, "totals"), os.path.join(scratch, "landing")
+    os.makedirs(staging)
+    files = sorted(f for f in os.listdir(raw_landing) if f.endswith(".parquet"))
+    for part in (files[:2], files[2:]):  # the stream stops in between
+        for name in part:
+            shutil.copy(os.path.join(raw_landing, name), staging)
+        raw_stream.daily_totals_stream(spark, staging, out, files_per_batch=1)
     final = raw_stream.final_days(spark, out)
-    assert 0 < final.count() <= raw_stream.daily_totals(spark, out).count()
+    assert final.count() == final.select("date", "trx_type").distinct().count() > 0
+    assert final.select("batch_id").distinct().count() > 2
+    # Rows arrive by load time, so what was written is what the whole ledger gives for those days.
+    horizon = read_raw(spark, table_path(sf001, "ledger_raw")).agg(F.max("loaded_at")).first()[0]
+    want = raw_stream.daily_totals(spark, out).filter(F.date_add("date", 8) <= F.lit(horizon.date()))
+    same = ["date", "trx_type", "rows", "value_sum"]
+    assert_same_rows(final.select(*same).toPandas(), want.select(*same).toPandas(), "final days")
+
+
+def test_spells_of_the_stream_equal_those_of_the_table_whatever_the_order(spark, sf001, scratch):
+    raw = read_raw(spark, table_path(sf001, "ledger_raw"))
+    # Arrival in the order of a hash: rows come late, and spells are lengthened and joined afterwards.
+    landing = _land(raw.withColumn("_at", F.xxhash64("seq")), "_at", os.path.join(scratch, "landing"), parts=3)
+    out = os.path.join(scratch, "spells")
+    spell_stream.spell_stream(spark, landing, out, files_per_batch=1)
+    shutil.copy(os.path.join(landing, "part-001.parquet"), os.path.join(landing, "part-900.parquet"))
+    spell_stream.spell_stream(spark, landing, out, files_per_batch=1)
+    assert_same_rows(spell_stream.current_spells(spark, out).toPandas(), Q.shopping_spells(spark, sf001).toPandas(), "spells")
 
 
 def test_member_balances_over_batches(spark, sf001, scratch):
