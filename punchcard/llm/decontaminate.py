@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchcard.llm.tables import read_table
+from punchcard.llm.tables import read_table, stored
 
 # A seed looks at window positions 0, 1, 6 and one of MIDDLES. Wherever a quarter
 # of 18 or more words is replaced, one of the seeds still fits somewhere.
@@ -90,6 +90,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         offsets = offsets.union(short)
     # A rest too short for a window lies one place further or nearer after a word was inserted or left out.
     offsets = offsets.withColumn("start", F.explode(F.array(*[F.col("start") + k for k in (-1, 0, 1)]))).distinct()
+    # Found once and read twice; where the stored table is small, Spark broadcasts it and no text is shuffled.
+    offsets = stored(offsets, "benchmark-offsets")
 
     # The item's words at the places where the text should have them, against the words that are there.
     laid = offsets.join(items, "item_id").select(
@@ -118,13 +120,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words are in no text. Rows without a doc_id are judged like others.
     Repeated rows count once. Empty tables give an empty result.
     """
-    found = contaminated_texts(docs, benchmark)
+    found = stored(contaminated_texts(docs, benchmark), "benchmark-texts")
     return docs.select("doc_id", *text_key()).join(found, TEXT).select("doc_id", "item_id", "similarity").distinct()
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The input rows whose text contains no benchmark item, with all their columns."""
-    found = contaminated_texts(docs, benchmark).select(*TEXT).distinct()
+    found = stored(contaminated_texts(docs, benchmark).select(*TEXT).distinct(), "benchmark-texts")
     return docs.select(F.struct("*").alias("row"), *text_key()).join(found, TEXT, "left_anti").select("row.*")
 
 
