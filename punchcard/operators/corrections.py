@@ -8,10 +8,13 @@ meet the ledger, so the join sees at most one row per seq.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard import schema as S
+from punchcard.operators import vouchers
 
 
 def distinct_corrections(corrections: DataFrame) -> DataFrame:
@@ -65,6 +68,41 @@ def corrected_members(clean: DataFrame, corrections: DataFrame) -> DataFrame:
     return clean.join(named, "seq", "left_semi").select("member").distinct()
 
 
+def redate_orphan_redemptions(clean: DataFrame) -> DataFrame:
+    """For each redemption without a purchase that day, the member's nearest purchase day.
+
+    Of two equally near days the earlier one; null where the member never
+    bought. Days are looked up once per member and day, so a member's window
+    holds at most one row per calendar day, however many rows the member has.
+    """
+    orphans = vouchers.orphan_redemptions(clean).select("seq", "member", "date", "value")
+    bought = vouchers.purchase_days(clean).withColumn("_bought", F.col("date"))
+    asked = orphans.select("member", "date").distinct().withColumn("_bought", F.lit(None).cast("date"))
+    w = Window.partitionBy("member").orderBy("date")
+    before = F.last("_bought", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_bought", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    days = bought.unionByName(asked).select("member", "date", "_bought", before.alias("_before"), after.alias("_after"))
+    nearer = F.datediff("_after", "date") < F.datediff("date", "_before")
+    nearest = days.filter("_bought IS NULL").select(
+        "member", "date", F.when(nearer | F.col("_before").isNull(), F.col("_after")).otherwise(F.col("_before")).alias("new_date")
+    )
+    return orphans.join(nearest, ["member", "date"]).select(
+        "seq", "member", "date", "value", "new_date", F.datediff("new_date", "date").alias("days")
+    )
+
+
+def redating_corrections(proposals: DataFrame, issued_at: dt.datetime, last_corr_id: int = 0) -> DataFrame:
+    """Proposals that name a day, as corrections for :func:`apply_corrections`, numbered after ``last_corr_id``."""
+    return proposals.filter("new_date IS NOT NULL").select(
+        (F.lit(last_corr_id) + 1 + F.col("seq") - F.lit(proposals.agg(F.min("seq")).first()[0])).cast("bigint").alias("corr_id"),
+        "seq",
+        "new_date",
+        F.lit(None).cast(S.MONEY).alias("new_value"),
+        F.lit(issued_at).cast("timestamp_ntz").alias("issued_at"),
+        F.lit("nearest purchase day").alias("reason"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over views ledger_clean and ledger_corrections.
 APPLY_LEDGER_CORRECTIONS_SQL = """
 WITH recs AS (SELECT DISTINCT * FROM ledger_corrections),
@@ -88,3 +126,16 @@ DANGLING_CORRECTIONS_SQL = """
 SELECT DISTINCT corr_id, seq, issued_at, reason FROM ledger_corrections
 WHERE seq NOT IN (SELECT seq FROM ledger_clean)
 """
+
+REDATE_ORPHAN_REDEMPTIONS_SQL = """
+WITH bought AS (SELECT DISTINCT member, date FROM ledger_clean WHERE trx_type = 'Purchase'),
+orphans AS (
+  SELECT seq, member, date, value FROM ledger_clean c
+  WHERE trx_type = 'Redemption' AND NOT EXISTS (SELECT 1 FROM bought b WHERE b.member = c.member AND b.date = c.date)
+)
+SELECT o.seq, o.member, o.date, o.value,
+       ARG_MIN(b.date, ABS(b.date - o.date) * 2 + CAST(b.date > o.date AS INTEGER)) AS new_date,
+       CAST(new_date - o.date AS INTEGER) AS days
+FROM orphans o LEFT JOIN bought b ON b.member = o.member
+GROUP BY o.seq, o.member, o.date, o.value
+"""

@@ -349,7 +349,7 @@ def voucher_breakage(
 
 # Reference SQL (DuckDB dialect) over the view ledger_clean: the same matching
 # written as running sums and a range join of credit points into spend stretches.
-_CREDIT_CTES = """
+CREDIT_CTES = """
 kept AS (
   SELECT * FROM ledger_clean c
   WHERE c.trx_type <> 'Redemption'
@@ -378,7 +378,7 @@ spends AS (SELECT seq, member, date, cout + amount AS lo, cout AS hi FROM s WHER
 """
 
 REDEMPTION_AFTER_ACTIVATION_SQL = f"""
-WITH {_CREDIT_CTES}
+WITH {CREDIT_CTES}
 SELECT c.member, c.seq, c.date, CAST(c.amount AS DECIMAL(18,2)) AS credit,
        f.seq AS first_spend_seq, f.date AS first_spend_date,
        CAST(f.date - c.date AS INTEGER) AS days_to_first_spend,
@@ -393,7 +393,7 @@ LEFT JOIN spends u ON u.member = c.member AND u.lo <= c.p_last AND c.p_last < u.
 # credit is tried at every month end from its own month on, and what is left
 # of its stretch beyond the member's spend by then is kept when positive.
 VOUCHER_CREDIT_AGE_SQL = f"""
-WITH {_CREDIT_CTES},
+WITH {CREDIT_CTES},
 bounds AS (SELECT MAX(date) AS last_day FROM ledger_clean),
 firsts AS (SELECT member, MIN(date) AS first_day FROM ledger_clean WHERE trx_type <> 'Redemption' GROUP BY member),
 months AS (
@@ -427,7 +427,7 @@ FROM aged WHERE left_over > 0 GROUP BY month, age_band
 # Unspent share of each activation month's credit after each horizon, with the
 # member's spend through the horizon day found by a correlated subquery.
 VOUCHER_BREAKAGE_SQL = f"""
-WITH {_CREDIT_CTES},
+WITH {CREDIT_CTES},
 bounds AS (SELECT MAX(date) AS last_day FROM ledger_clean),
 asked AS (
   SELECT c.*, h.horizon_days, CAST(c.date + h.horizon_days AS DATE) AS at_day

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard import schema as S
-from punchcard.operators.changes import PAYLOAD, distinct_changes
+from punchcard.operators.changes import MERGE_LEDGER_CHANGES_SQL, PAYLOAD, distinct_changes
 
 LOAD = "load"
 HISTORY_COLUMNS = ["seq", "version", "op", *PAYLOAD, "valid_from", "valid_to"]
@@ -58,6 +58,34 @@ def ledger_at(history: DataFrame, moment: dt.datetime | None = None) -> DataFram
     return found.filter("op <> 'delete'").select(*S.RAW_COLUMNS)
 
 
+CLOSING_DAY = 8
+
+
+def restated_months(history: DataFrame) -> DataFrame:
+    """Rows and value of each month and type when its books closed, beside what the ledger says now.
+
+    A month closes as the 8th of the next one begins. Labels are taken as they
+    are, null included; rows without a date belong to no month. Rows that moved
+    to another month count in the old one at its close and in the new one now.
+    Takes :func:`row_history` and reads it once.
+    """
+    month = F.trunc("date", "month")
+    close = F.date_add(F.add_months(month, 1), CLOSING_DAY - 1).cast("timestamp_ntz")
+    dated = history.filter("op <> 'delete' AND date IS NOT NULL").select(
+        month.alias("month"),
+        "trx_type",
+        "value",
+        ((F.col("valid_from") <= close) & (F.col("valid_to").isNull() | (F.col("valid_to") > close))).alias("_closed"),
+        F.col("valid_to").isNull().alias("_now"),
+    )
+
+    def totals(held: str, name: str):
+        value = F.coalesce(F.sum(F.when(F.col(held), F.col("value"))), F.lit(0)).cast(S.SUM_MONEY)
+        return F.count_if(held).alias(f"rows_{name}"), value.alias(f"value_{name}")
+
+    return dated.filter("_closed OR _now").groupBy("month", "trx_type").agg(*totals("_closed", "at_close"), *totals("_now", "now"))
+
+
 # Reference SQL (DuckDB dialect) over the views ledger_raw and ledger_changes.
 LEDGER_ROW_HISTORY_SQL = """
 WITH versions AS (
@@ -78,3 +106,21 @@ SELECT seq, version, op, member, date, trx_type, device, value, discount, loaded
        LEAD(valid_from) OVER (PARTITION BY seq ORDER BY version) AS valid_to
 FROM dated
 """
+
+RESTATED_MONTHS_SQL = f"""
+WITH history AS ({LEDGER_ROW_HISTORY_SQL}),
+closed AS (
+  SELECT date_trunc('month', date) AS month, trx_type, value FROM history
+  WHERE op <> 'delete' AND valid_from <= date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 7 DAY
+    AND (valid_to IS NULL OR valid_to > date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 7 DAY)
+),
+today AS (SELECT date_trunc('month', date) AS month, trx_type, value FROM ({MERGE_LEDGER_CHANGES_SQL}) WHERE date IS NOT NULL),
+both_ledgers AS (
+  SELECT month, trx_type, 1 AS closed, 0 AS today, value AS closed_value, NULL AS value FROM closed
+  UNION ALL SELECT month, trx_type, 0, 1, NULL, value FROM today
+)
+SELECT CAST(month AS DATE) AS month, trx_type, CAST(SUM(closed) AS BIGINT) AS rows_at_close,
+       CAST(COALESCE(SUM(closed_value), 0) AS DECIMAL(38,2)) AS value_at_close,
+       CAST(SUM(today) AS BIGINT) AS rows_now, CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS value_now
+FROM both_ledgers GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ from punchcard.operators import (
     cleaning,
     codes,
     corrections,
+    credit_forecast,
     credit_spend,
     features,
     history,
@@ -461,6 +462,18 @@ def ledger_row_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    return history.restated_months(history.row_history(_raw(spark, folder), _changes(spark, folder)))
+
+
+def redate_orphan_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.redate_orphan_redemptions(_clean(spark, folder))
+
+
+def voucher_use_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_forecast.voucher_use_forecast(_clean(spark, folder))
+
+
 def purchase_history_features(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.purchase_history_features(_clean(spark, folder))
 

@@ -15,6 +15,7 @@ from punchcard.operators import (
     cleaning,
     codes,
     corrections,
+    credit_forecast,
     credit_spend,
     features,
     flags,
@@ -107,6 +108,9 @@ CASES = {
     "rolling_member_spend": (Q.rolling_member_spend, activity.ROLLING_MEMBER_SPEND_SQL),
     "shopping_spells": (Q.shopping_spells, activity.SHOPPING_SPELLS_SQL),
     "ledger_row_history": (Q.ledger_row_history, history.LEDGER_ROW_HISTORY_SQL),
+    "restated_months": (Q.restated_months, history.RESTATED_MONTHS_SQL),
+    "redate_orphan_redemptions": (Q.redate_orphan_redemptions, corrections.REDATE_ORPHAN_REDEMPTIONS_SQL),
+    "voucher_use_forecast": (Q.voucher_use_forecast, credit_forecast.VOUCHER_USE_FORECAST_SQL),
     "purchase_history_features": (Q.purchase_history_features, purchases.PURCHASE_HISTORY_FEATURES_SQL),
     "repurchase_curve": (Q.repurchase_curve, purchases.REPURCHASE_CURVE_SQL),
     "member_rfm_scores": (Q.member_rfm_scores, purchases.MEMBER_RFM_SCORES_SQL),
