@@ -10,6 +10,7 @@ of a line as it was: only lines that share a half with another one need them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from punchcard.llm.tables import read_table, stored
 from punchcard.llm.words import mix, powers, text_buffers, text_chunks, word_hashes
 
 # A line with fewer words is a duplicate only of an equal one.
-LEAST_WORDS = 8
+LEAST_WORDS = 5
 
 LINES_SCHEMA = "doc_id long, line_no int, line long, n_words int, halves array<long>"
 WORDS_SCHEMA = "doc_id long, line_no int, words array<long>"
@@ -164,14 +165,41 @@ def neighbours(words: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("place", "partner").alias("later"), F.least("place", "partner").alias("earlier")).distinct()
 
 
+def lines_near_kept_ones(words: DataFrame) -> DataFrame:
+    """Each line (later) that is one edit from an earlier line that stays (near).
+
+    A line with no earlier neighbour stays, and its neighbours go. Lines whose
+    earlier neighbours all resemble still earlier ones are then compared again
+    among themselves, so that no line goes for the sake of one that went too.
+    """
+    found = []
+    while True:
+        contents = words.select(F.struct("doc_id", "line_no").alias("place"), "words")
+        pairs = stored(
+            neighbours(words)
+            .join(contents.toDF("later", "later_words"), "later")
+            .join(contents.toDF("earlier", "earlier_words"), "earlier")
+            .filter(within_one_edit("later_words", "earlier_words"))
+            .select("later", "earlier"),
+            "near-lines",
+        )
+        followers = pairs.select("later").distinct()
+        settled = pairs.join(followers.toDF("earlier"), "earlier", "left_anti")
+        found.append(settled.groupBy("later").agg(F.min("earlier").alias("near")))
+        undecided = followers.join(settled, "later", "left_anti").select("later.*")
+        words = stored(words.join(undecided, ["doc_id", "line_no"], "left_semi"), "undecided-lines")
+        if words.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
 def duplicate_lines(docs: DataFrame) -> DataFrame:
     """Find lines that repeat an earlier one or are one word away from it.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Lines end at line
     feeds; words lie between ASCII white space, A-Z in lower case. Earlier means
     a smaller (doc_id, line number). Returns one row per line to drop: doc_id,
-    line_no (from 0), kept_doc_id, kept_line_no (the earliest line within one
-    edit), edits (0 or 1). Lines under eight words only count as copies of equal
+    line_no (from 0), kept_doc_id, kept_line_no (an earlier line within one edit
+    that stays, or the first of equal lines), edits (0 or 1). Lines under five words only count as copies of equal
     ones; blank lines, null and empty texts have no duplicates, and rows without
     a doc_id are left out. Rows that share a doc_id are compared like others.
     """
@@ -186,15 +214,7 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     wanted = close.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     words = stored(docs.join(wanted, "doc_id").mapInArrow(word_batches, WORDS_SCHEMA), "line-words")
 
-    contents = words.select(F.struct("doc_id", "line_no").alias("place"), "words")
-    near = (
-        neighbours(words)
-        .join(contents.toDF("later", "later_words"), "later")
-        .join(contents.toDF("earlier", "earlier_words"), "earlier")
-        .filter(within_one_edit("later_words", "earlier_words"))
-        .groupBy("later")
-        .agg(F.min("earlier").alias("near"))
-    )
+    near = lines_near_kept_ones(words)
     kept = distinct.join(near, F.col("first") == F.col("later"), "left").select("line", "n_words", "first", "near")
     place = F.struct("doc_id", "line_no")
     target = F.coalesce("near", "first")

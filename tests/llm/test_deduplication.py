@@ -93,3 +93,38 @@ def test_lines_within_one_word(spark, line, edits):
     docs = spark.createDataFrame([(1, "short\n\nA b c d e f g h i", "x"), (2, f"short\n\n{line}", "x"), (3, None, "x")], TEXTS)
     found = {tuple(r) for r in line_dedup.duplicate_lines(docs).collect()}
     assert found == {(2, 0, 1, 0, 0)} | ({(2, 2, 1, 2, edits)} if edits is not None else set())
+
+
+def test_lines_go_only_for_lines_that_stay(spark):
+    rng = random.Random(6)
+    lines = []
+    for _ in range(12):
+        line = rng.choices("abcdefgh", k=rng.randint(4, 11))
+        for _ in range(12):  # a chain of lines, each one word from another
+            place = rng.randrange(len(line))
+            line = [*line[:place], *rng.choices("abcdefgh", k=rng.randint(0, 2)), *line[place + 1 :]]
+            lines.append(line)
+    rng.shuffle(lines)
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        if min(len(a), len(b)) < line_dedup.LEAST_WORDS:
+            return a == b
+        cut = [b[:k] + b[k + 1 :] for k in range(len(b))]
+        return a == b or (a in cut if len(a) < len(b) else any(a[:k] + a[k + 1 :] == c for k, c in enumerate(cut))) and len(b) - len(a) < 2
+
+    stay, go = {}, set()
+    places = {(n // 5, n % 5): line for n, line in enumerate(lines) if line}
+    for place, line in places.items():
+        if any(near(line, other) for other in stay.values()):
+            go.add(place)
+        else:
+            stay[place] = line
+    docs = [(d, "\n".join(" ".join(line) for line in lines[5 * d : 5 * d + 5]), "x") for d in range(-(-len(lines) // 5))]
+    found = line_dedup.duplicate_lines(spark.createDataFrame(docs, TEXTS)).collect()
+    assert {(r.doc_id, r.line_no) for r in found} == go
+    for r in found:
+        kept = (r.kept_doc_id, r.kept_line_no)
+        assert kept in stay and near(places[r.doc_id, r.line_no], stay[kept])
+    assert line_dedup.duplicate_lines(spark.createDataFrame([], TEXTS)).count() == 0
