@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import changes, cleaning, codes, corrections, features, hot, profiling, vouchers
+from punchcard.operators import changes, cleaning, codes, corrections, features, hot, profiling, tasks, vouchers
 
 CHECK_RULES = [
     "null_cells", "orphans_left", "negative_balance", "redemptions_left",
@@ -292,7 +292,8 @@ def member_lifetime_value(clean: DataFrame) -> DataFrame:
 
     Redemptions on days without a purchase by the member don't count as used
     credit. Totals build up by day, month and member, so a busy member's rows
-    are combined before they meet.
+    are combined before they meet. Days and months are added up where a
+    member's rows of one month lie, in tasks of bounded size.
     """
     purchase, redemption = C.is_type(S.PURCHASE), C.is_type(S.REDEMPTION)
     spent = -F.least(C.voucher_amount(), F.lit(0).cast(S.MONEY))
@@ -301,7 +302,8 @@ def member_lifetime_value(clean: DataFrame) -> DataFrame:
         value = value if when is None else F.when(when, value)
         return F.coalesce(F.sum(value), F.lit(0)).cast(S.SUM_MONEY)
 
-    days = clean.groupBy("member", "date").agg(
+    rows = clean.withColumn("month", C.month_start(F.col("date")))
+    days = tasks.spread(rows, clean.count(), "member", "month").groupBy("member", "month", "date").agg(
         F.count_if(purchase).alias("purchases"),
         total(F.col("value"), purchase).alias("spend"),
         total(F.col("discount"), purchase).alias("discount"),
@@ -309,7 +311,7 @@ def member_lifetime_value(clean: DataFrame) -> DataFrame:
         total(spent, redemption).alias("redeemed"),
     )
     used = F.col("used") + F.when(F.col("purchases") > 0, F.col("redeemed")).otherwise(0)
-    months = days.groupBy("member", C.month_start(F.col("date")).alias("month")).agg(
+    months = days.groupBy("member", "month").agg(
         F.sum("purchases").alias("purchases"),
         total(F.col("spend")).alias("spend"),
         total(F.col("discount")).alias("discount"),
