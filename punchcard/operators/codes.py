@@ -93,11 +93,11 @@ def member_code_table(raw: DataFrame) -> DataFrame:
 def pseudonymize(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace ``member`` by its code; null members stay null.
 
-    A plain equi-join: adaptive execution broadcasts the code table when it is
-    small at run time and otherwise sort-merges, splitting a hot card's
-    partition when skew-join handling is on.
+    Each task hashes its share of the code table, one row a member, so the
+    ledger is neither sorted nor kept in memory; adaptive execution splits a
+    hot card's partition when skew-join handling is on.
     """
-    lookup = codes.select(F.col("member").alias("_m"), F.col("code"))
+    lookup = codes.select(F.col("member").alias("_m"), F.col("code")).hint("shuffle_hash")
     cols = [F.col("code").alias("member") if c == "member" else F.col(c) for c in df.columns]
     return df.join(lookup, df["member"] == lookup["_m"], "left").select(*cols)
 

@@ -31,6 +31,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_codes_are_joined_without_sorting_the_ledger(spark):
+    raw = _ledger(spark, S.RAW_SCHEMA)
+    coded = codes.pseudonymize(raw, codes.member_code_table(raw))
+    assert "ShuffledHashJoin" in _plan(coded) and "SortMergeJoin" not in _plan(coded)
+    assert coded.select("member").distinct().count() == 40
+
+
 def test_lifetime_value_is_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
     clean = _ledger(spark, S.CLEAN_SCHEMA)
     monkeypatch.setattr(tasks, "TASK_ROWS", 50)
