@@ -26,6 +26,7 @@ from punchcard.operators import (
     purchases,
     reports,
     steps,
+    tasks,
     vouchers,
 )
 from punchcard.plans import nightly
@@ -506,7 +507,9 @@ def rolling_member_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopping_spells(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.shopping_spells(activity.member_days(activity.valid_purchases(_raw(spark, folder))))
+    raw = _raw(spark, folder)
+    days = activity.member_days(activity.valid_purchases(raw))
+    return activity.shopping_spells(tasks.spread(days, raw.count(), "member"))
 
 
 def streaming_shopping_spells(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punchcard import schema as S
-from punchcard.operators import activity
+from punchcard.operators import activity, tasks
 from punchcard.streaming import common
 
 BUCKETS = 256
@@ -51,7 +51,8 @@ def spell_stream(spark: SparkSession, source: str, out: str | None = None, files
         touched = [row.bucket for row in new.select("bucket").distinct().collect()]  # at most BUCKETS numbers
         # A batch that is tried again must not see later ones, and reads only the buckets it touched.
         stored = common.read_batches(spark, f"{out}/days", DAY_SCHEMA).filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
-        known = stored.join(new.select("member").distinct(), "member", "left_semi")
+        # The members are hashed: a merge join would put all stored days in order once more.
+        known = tasks.spread(stored, stored.count(), "member").join(new.select("member").distinct().hint("shuffle_hash"), "member", "left_semi")
         common.write_batch(activity.shopping_spells(known), f"{out}/spells", batch_id)
 
     common.run_to_completion(activity.valid_purchases(rows).writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")

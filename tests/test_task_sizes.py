@@ -31,6 +31,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_spells_of_a_stream_are_found_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 50)
+    landing, out = os.path.join(scratch, "raw"), os.path.join(scratch, "spells")
+    _ledger(spark, S.RAW_SCHEMA).write.parquet(landing)
+    spell_stream.spell_stream(spark, landing, out)
+    files = [f for f in os.listdir(f"{out}/spells/batch_id=0") if f.endswith(".parquet")]
+    assert len(files) > 20  # 40 members in 40 tasks, of which some share one
+    spells = spell_stream.current_spells(spark, out).collect()
+    assert len(spells) == 40 and {row.purchases for row in spells} == {50}
+
+
 def test_codes_are_joined_without_sorting_the_ledger(spark):
     raw = _ledger(spark, S.RAW_SCHEMA)
     coded = codes.pseudonymize(raw, codes.member_code_table(raw))
