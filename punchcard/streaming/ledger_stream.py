@@ -35,12 +35,13 @@ def member_balance_stream(
     rows = common.stream_source(spark, source, S.CLEAN_SCHEMA, files_per_batch).dropDuplicates(["seq"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each seq comes once, by the stream's own state. The batch is read back: using it again would repeat that step.
         common.write_batch(batch.select(*S.CLEAN_COLUMNS), f"{out}/rows", batch_id)
         stored = common.read_batches(spark, f"{out}/rows", S.CLEAN_SCHEMA).filter(
             F.col("batch_id") <= batch_id
         )
-        touched = batch.select("member").distinct()
-        history = stored.join(touched, "member", "left_semi").drop("batch_id").dropDuplicates(["seq"])
+        touched = stored.filter(F.col("batch_id") == batch_id).select("member").distinct()
+        history = stored.join(touched.hint("shuffle_hash"), "member", "left_semi").drop("batch_id")
         common.write_batch(current_balances(history), f"{out}/balances", batch_id)
 
     common.run_to_completion(rows.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")

@@ -42,6 +42,22 @@ def test_spells_of_a_stream_are_found_in_tasks_of_bounded_size(spark, scratch, m
     assert len(spells) == 40 and {row.purchases for row in spells} == {50}
 
 
+def test_balance_stream_reads_each_row_once(spark, scratch, monkeypatch):
+    read = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        read.extend(p["numInputRows"] for p in query.recentProgress)
+
+    monkeypatch.setattr(common, "run_to_completion", run)
+    landing, out = os.path.join(scratch, "clean"), os.path.join(scratch, "balances")
+    _ledger(spark, S.CLEAN_SCHEMA).write.parquet(landing)
+    ledger_stream.member_balance_stream(spark, landing, out)
+    assert sum(read) == 2000
+    assert {row.rows for row in ledger_stream.member_balances(spark, out).collect()} == {50}
+
+
 def test_codes_are_joined_without_sorting_the_ledger(spark):
     raw = _ledger(spark, S.RAW_SCHEMA)
     coded = codes.pseudonymize(raw, codes.member_code_table(raw))
