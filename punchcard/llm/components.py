@@ -56,7 +56,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         large = smallest_neighbour(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = smallest_neighbour(large)
-        moved = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
+        # One pass over the joined links gives both ends' new links.
+        moved = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         after = stored(moved.filter("a <> b").distinct(), "links")
         same = (F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s"))
         if links.agg(*same).first() == after.agg(*same).first():

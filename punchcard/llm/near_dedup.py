@@ -11,10 +11,11 @@ permutations need not be drawn.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.llm.components import connected_components
@@ -28,8 +29,11 @@ BANDS = 32
 BAND_ROWS = 4
 # Documents of a bucket with which those of its other components are compared before all that are left.
 PIVOTS = 6
+# Bits that a sketch keeps of each position, and positions that may differ in them: about 40 do at similarity 0.67.
+SKETCH_BITS = 4
+SKETCH_DIFFERENCES = 40
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
 
 def super_min_hash(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -68,14 +72,31 @@ def super_min_hash(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.nd
     return signature.reshape(sets, size)
 
 
+def sketches(signature: np.ndarray) -> pa.Array:
+    """The lowest bits of every position, one list a set: first the first bit of all positions, 64 a number, then the second."""
+    planes = [np.packbits((signature >> np.uint64(k)) & np.uint64(1) > 0, axis=1).view(np.int64) for k in range(SKETCH_BITS)]
+    numbers = np.concatenate(planes, axis=1)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]), pa.array(numbers.ravel()))
+
+
+def alike(one: str, other: str) -> Column:
+    """Whether two sketches promise a similarity near the one sought; so does a missing sketch."""
+    words = BANDS * BAND_ROWS // 64
+    bits = [F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))) for i in range(words * SKETCH_BITS)]
+    unlike = [reduce(Column.bitwiseOR, bits[w::words]) for w in range(words)]
+    return F.coalesce(reduce(Column.__add__, map(F.bit_count, unlike)) <= SKETCH_DIFFERENCES, F.lit(True))
+
+
 def signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, two set digests and hashed bands of each document (columns doc_id, text)."""
+    """Set size, two set digests, hashed bands and a sketch of each document (columns doc_id, text)."""
     for batch in batches:
         offsets, data = text_buffers(batch.column(1))
         for start, end in text_chunks(offsets):
             words, word_bounds = word_hashes(offsets[start : end + 1], data)
             shingles, bounds = shingle_hashes(words, word_bounds, SHINGLE_WORDS)
-            signature = super_min_hash(shingles, bounds, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+            signature = super_min_hash(shingles, bounds, BANDS * BAND_ROWS)
+            sketch = sketches(signature)
+            signature = signature.reshape(-1, BANDS, BAND_ROWS)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (end - start, 1))
             for k in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(3) + signature[:, :, k])
@@ -90,8 +111,8 @@ def signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             band_bounds = np.concatenate([[0], np.cumsum(np.where(full, BANDS, 0))]).astype(np.int32)
             band_lists = pa.ListArray.from_arrays(pa.array(band_bounds), pa.array(bands[full].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, end - start), pa.array(sizes), *digests, band_lists],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                [batch.column(0).slice(start, end - start), pa.array(sizes), *digests, band_lists, sketch],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
             )
 
 
@@ -158,23 +179,25 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def open_members(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries (band, doc_id, component) of the buckets that hold more than one component."""
-    members = shared.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    """Entries of the buckets that hold more than one component, with their ``component``."""
+    members = shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return members.join(mixed, "band", "left_semi")
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of each entry's document with ``PIVOTS`` hashed choices from its bucket, if they are of another component.
+    """Pairs of each entry's document with those of ``PIVOTS`` hashed choices from its bucket that are alike and of another component.
 
     A large component is chosen most often. A document outside it that has any
     share of similar ones there soon meets one of them in one of its buckets.
     """
-    chosen = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), F.col("doc_id").alias("pivot"), F.col("component").alias("other"))) for k in range(PIVOTS)]
-    pivots = members.groupBy("band").agg(F.array_distinct(F.transform(F.array(*chosen), lambda c: F.struct(c["pivot"], c["other"]))).alias("pivots"))
+    pivot = F.struct(F.col("doc_id").alias("pivot"), F.col("component").alias("other"), F.col("sketch").alias("look"))
+    chosen = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), pivot.alias("c"))) for k in range(PIVOTS)]
+    pivots = members.groupBy("band").agg(F.array_distinct(F.array(*[c["c"] for c in chosen])).alias("pivots"))
     return (
         members.join(pivots, "band")
-        .select("doc_id", F.explode(F.filter("pivots", lambda c: c["other"] != F.col("component"))).alias("c"))
+        .select("doc_id", "component", "sketch", F.explode("pivots").alias("c"))
+        .filter((F.col("c.other") != F.col("component")) & alike("sketch", "c.look"))
         .select(F.greatest("doc_id", "c.pivot").alias("a"), F.least("doc_id", "c.pivot").alias("b"))
         .distinct()
     )
@@ -187,24 +210,30 @@ def near_duplicate_links(signatures: DataFrame, docs: DataFrame) -> DataFrame:
     them, and only that one is compared further. In each band's bucket every
     document is first compared with the smallest one. Where a bucket then still
     holds different components, its documents are compared with a few chosen
-    ones of other components, which joins nearly all that belong together; the
-    few left are compared across components by their rarest shingles. So no
+    ones of other components, which joins nearly all that belong together. Both
+    steps leave out pairs whose sketches are too different, as most are that
+    only share a common passage. The few documents left are compared across
+    components by their rarest shingles, whatever their sketches say. So no
     link between components is lost, and a large group's copies are never
     paired with each other.
     """
     filled = signatures.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    marked = stored(filled.join(same_set, ["n_shingles", "set_a", "set_b"]).select("doc_id", "first_id", "bands"), "bands")
+    marked = stored(filled.join(same_set, ["n_shingles", "set_a", "set_b"]).select("doc_id", "first_id", "bands", "sketch"), "bands")
     copies = marked.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
     entries = marked.filter("doc_id = first_id").select("doc_id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(entries.join(buckets.select("band", "pivot"), "band"), "buckets")
+    # Different texts under one doc_id have no common sketch.
+    looks = marked.groupBy("doc_id").agg(F.when(F.min("sketch") == F.max("sketch"), F.min("sketch")).alias("sketch"))
+    shared = stored(entries.join(buckets.select("band", "pivot"), "band").join(looks, "doc_id"), "buckets")
     sets = shingle_sets(docs, shared.select("doc_id"))
-    pairs = shared.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    firsts = shared.filter("doc_id = pivot").select("band", F.col("sketch").alias("look")).dropDuplicates(["band"])
+    met = shared.filter("doc_id <> pivot").join(firsts, "band").filter(alike("sketch", "look"))
+    pairs = met.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     stars = connected_components(stored(verified(pairs, sets), "links"))  # all that the links say, in one link a document
 
-    members = stored(open_members(shared, stars.withColumnRenamed("node", "doc_id")), "open-buckets")
+    members = stored(open_members(shared.drop("pivot"), stars.withColumnRenamed("node", "doc_id")), "open-buckets")
     stars = connected_components(stars.union(stored(verified(pivot_pairs(members), sets), "links")))
     left = open_members(members.select("band", "doc_id"), stars.withColumnRenamed("node", "doc_id")).select("doc_id", "component").distinct()
     return copies.union(stars.toDF("a", "b")).union(verified(rare_shingle_pairs(left, sets), sets))

@@ -70,6 +70,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    passage = " ".join(f"p{n}" for n in range(50))
+    texts = [f"{passage} " + " ".join(f"d{i}w{n}" for n in range(30)) for i in range(80)]
+    texts.append(texts[0].replace("d0w29", "other"))
+    compared = []
+    verified = near_dedup.verified
+
+    def counted(pairs, sets):
+        compared.extend(map(tuple, pairs.collect()))
+        return verified(pairs, sets)
+
+    monkeypatch.setattr(near_dedup, "verified", counted)
+    found = near_dedup.near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], TEXTS)).collect()
+    assert {(r.doc_id, r.component_id) for r in found if not r.kept} == {(80, 0)}
+    assert set(compared) == {(80, 0)}
+
+
 def test_rare_shingles_pair_similar_sets_of_different_components(spark):
     sets = spark.createDataFrame(
         [(1, list(range(100))), (2, list(range(5, 105))), (3, list(range(1000, 1100)))], "doc_id long, shingles array<long>"
