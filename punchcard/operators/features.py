@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from punchcard import schema as S
 from punchcard.functions import columns as C
-from punchcard.operators import discounts, hot, intervals, vouchers
+from punchcard.operators import discounts, hot, intervals, tasks, vouchers
 
 OUTPUT_TYPES = {
     "voucher_act": S.MONEY,
@@ -104,12 +104,16 @@ def plain_stage(clean: DataFrame) -> DataFrame:
 
 
 def feature_stage(clean: DataFrame, hot_rows: int = hot.HOT_ROWS, chunk_rows: int = hot.CHUNK_ROWS) -> DataFrame:
-    """Window results for all members: the plain pass, and chunked passes for hot members."""
+    """Window results for all members: the plain pass, and chunked passes for hot members.
+
+    The plain pass sorts each member's rows, in tasks of bounded size.
+    """
     base = clean.select(*S.CLEAN_COLUMNS)
+    rows = base.count()
     heavy = hot.hot_members(base, hot_rows)
     if heavy is None:
-        return plain_stage(base)
-    normal = base.join(heavy, "member", "left_anti")
+        return plain_stage(tasks.spread(base, rows, "member"))
+    normal = tasks.spread(base.join(heavy, "member", "left_anti"), rows, "member")
     crowded = base.join(heavy, "member", "left_semi")
     return plain_stage(normal).unionByName(hot.chunked_stage(crowded, chunk_rows).select(*STAGE_COLUMNS))
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from punchcard import schema as S
-from punchcard.operators import codes, reports, tasks
+from punchcard.operators import codes, features, reports, tasks
 from punchcard.streaming import common, ledger_stream, spell_stream
 
 START = datetime.date(2020, 1, 1)
@@ -71,3 +71,12 @@ def test_lifetime_value_is_added_up_in_tasks_of_bounded_size(spark, monkeypatch)
     value = reports.member_lifetime_value(clean)
     assert ", 40), REPARTITION_BY_NUM" in _plan(value)
     assert {(row.purchases, row.active_months) for row in value.collect()} == {(50, 5)}
+
+
+def test_features_are_derived_in_tasks_of_bounded_size(spark, monkeypatch):
+    clean = _ledger(spark, S.CLEAN_SCHEMA)
+    monkeypatch.setattr(tasks, "TASK_ROWS", 50)
+    prepared = features.ledger_features(clean)
+    plan = _plan(prepared)
+    assert ", 40), REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
+    assert prepared.filter("delta_p = 3").count() == 1960  # all but each member's last purchase
