@@ -23,9 +23,12 @@ from punchcard.llm.words import text_buffers, text_chunks
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-# Text tokenized at a time and tokens packed at a time, which bound a task's memory.
+# Text tokenized, tokens packed and tokens returned at a time, which bound a task's memory.
 TEXT_BYTES = 8 << 20
 BUFFER_TOKENS = 16 << 20
+BATCH_TOKENS = 1 << 20
+# A waiting piece takes as much memory beside its ids as so many tokens.
+PIECE_TOKENS = 64
 # A search ends with its best packing so far after looking at so many fillings
 # for one sequence, or after placing so many lengths in trial packings.
 FILLING_STEPS = 2000
@@ -122,13 +125,16 @@ class Packer:
         self.pieces: list[tuple] = []
         self.tokens = 0
 
+    def full(self) -> bool:
+        return self.tokens + PIECE_TOKENS * len(self.pieces) >= BUFFER_TOKENS
+
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         for piece, start in enumerate(range(0, len(ids), self.capacity)):
             part = ids[start : start + self.capacity]
             self.pieces.append((doc_id, piece, start, len(part), part.tobytes()))
         self.tokens += len(ids)
 
-    def packed(self, last: bool) -> pa.RecordBatch:
+    def packed(self, last: bool) -> Iterator[pa.RecordBatch]:
         """Places for the collected pieces; the emptiest sequence waits for the next buffer unless ``last``."""
         waiting: dict[int, list[tuple]] = {}
         for piece in self.pieces:
@@ -139,19 +145,28 @@ class Packer:
             emptiest = min(range(len(bins)), key=lambda i: sum(bins[i]))
             self.pieces = [waiting[length].pop() for length in bins.pop(emptiest)]
             self.tokens = sum(p[3] for p in self.pieces)
-        rows = []
+        rows, tokens = [], 0
         for lengths in bins:
             offset = 0
             for length in lengths:
                 rows.append((*waiting[length].pop(), self.next_sequence, offset))
                 offset += length
             self.next_sequence += 1
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)],
-            ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"],
-        )
+            tokens += offset
+            if tokens >= BATCH_TOKENS:
+                yield placed(rows)
+                rows, tokens = [], 0
+        if rows:
+            yield placed(rows)
+
+
+def placed(rows: list[tuple]) -> pa.RecordBatch:
+    """Pieces with their places as a batch of PIECE_SCHEMA."""
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+        ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"],
+    )
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -177,9 +192,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
             for start, end in text_chunks(offsets, TEXT_BYTES):
                 for doc_id, ids in zip(doc_ids[start:end], tokenizer.column(texts.slice(start, end - start)), strict=True):
                     packer.add(doc_id, np.append(ids, np.uint32(END_ID)))
-                if packer.tokens >= BUFFER_TOKENS:
-                    yield packer.packed(last=False)
-        yield packer.packed(last=True)
+                if packer.full():
+                    yield from packer.packed(last=False)
+        yield from packer.packed(last=True)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
 

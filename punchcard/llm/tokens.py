@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from punchcard.llm.words import SPACES, text_buffers
+from punchcard.llm.words import SPACES, text_buffers, text_chunks
 
 # Distinct parts whose ids a worker remembers; past it, it starts afresh.
 REMEMBERED_PARTS = 1_000_000
@@ -102,21 +102,29 @@ class TokenIds:
         if not self.by_parts or special.all() or not pc.sum(pc.binary_length(texts)).as_py():
             return [np.array(self.whole(t), np.uint32) for t in texts.to_pylist()]
         offsets, data = text_buffers(texts)
-        parts, bounds = cut_parts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
-        coded = parts.dictionary_encode()
-        known = pc.index_in(coded.dictionary, value_set=self.parts)
+        # Cutting takes many times a chunk's size, looking parts up takes time for all remembered ones:
+        # so texts are cut chunk by chunk, and the parts of all chunks are looked up at once.
+        coded, cuts = [], []
+        for start, end in text_chunks(offsets):
+            parts, bounds = cut_parts(data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
+            coded.append(parts.dictionary_encode())
+            cuts.append(bounds)
+        distinct = pa.concat_arrays([c.dictionary for c in coded])
+        known = pc.index_in(distinct, value_set=self.parts)
         if known.null_count:
-            if len(self.parts) + known.null_count > REMEMBERED_PARTS:
+            new = distinct.filter(known.is_null()).unique()
+            if len(self.parts) + len(new) > REMEMBERED_PARTS:
                 self.forget()
-                self.remember(coded.dictionary)
-            else:
-                self.remember(coded.dictionary.filter(known.is_null()))
-            known = pc.index_in(coded.dictionary, value_set=self.parts)
-        part = known.to_numpy()[coded.indices.to_numpy()]
-        first, count = self.bounds[part], self.bounds[part + 1] - self.bounds[part]
-        before = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], count)]
-        found = np.split(ids, before[bounds[1:-1]])
+                new = distinct.unique()
+            self.remember(new)
+            known = pc.index_in(distinct, value_set=self.parts)
+        places, found = known.to_numpy(), []
+        for chunk, bounds in zip(coded, cuts, strict=True):
+            part, places = places[chunk.indices.to_numpy()], places[len(chunk.dictionary) :]
+            first, count = self.bounds[part], self.bounds[part + 1] - self.bounds[part]
+            before = np.concatenate([[0], np.cumsum(count)])
+            ids = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], count)]
+            found += np.split(ids, before[bounds[1:-1]])
         for row in np.flatnonzero(special).tolist():
             found[row] = np.array(self.whole(texts[row].as_py()), np.uint32)
         return found

@@ -5,11 +5,14 @@ from __future__ import annotations
 import base64
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from punchcard.llm import chat_format, decontaminate, language, packing, scoring, secret_scan, warc
+from punchcard.llm.tokens import TokenIds
 
 TEXTS = "doc_id long, text string, item_id string"
 
@@ -77,6 +80,29 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 50)
 
 
+def test_long_columns_are_tokenized_in_a_few_times_their_size():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    texts = ["", *["one two three " * 2000] * 300, " \n", "It's 42 " * 200_000, "", ""]
+    column, tokens = pa.array(texts), TokenIds(path)
+    tracemalloc.start()
+    found = tokens.column(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * column.nbytes
+    whole = {t: tokens.whole(t) for t in set(texts)}
+    assert len(found) == len(texts) and all(ids.tolist() == whole[t] for ids, t in zip(found, texts, strict=True))
+
+
+def test_packed_pieces_come_in_batches_of_bounded_size():
+    packer = packing.Packer(4096, 0)
+    for doc_id in range(3000):
+        packer.add(doc_id, np.full(doc_id, doc_id, np.uint32))
+    batches = [b.to_pydict() for b in packer.packed(last=True)]
+    assert max(sum(b["length"]) for b in batches) < packing.BATCH_TOKENS + 4096
+    assert sorted(i for b in batches for i in b["doc_id"]) == list(range(1, 3000))
+    assert not set(batches[0]["sequence_id"]) & set(batches[1]["sequence_id"])
+
+
 def test_bin_completion_beats_best_fit():
     lengths = [6, 5, 5, 4, 4, 3, 3]
     assert sorted(sum(packing.complete_bins(lengths, 10), [])) == sorted(lengths)
